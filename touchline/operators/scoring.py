@@ -25,8 +25,9 @@ def attach_bounds(df: DataFrame, bounds: DataFrame, group_by: Sequence[str] = ()
     """Put each row's bounds beside it: broadcast the single global row, or join per group."""
     if not group_by:
         return df.crossJoin(F.broadcast(bounds))
-    cond = [df[g].eqNullSafe(bounds[g]) for g in group_by]
-    return df.join(bounds, cond, "inner").drop(*[bounds[g] for g in group_by])
+    renamed = bounds.select(*[F.col(g).alias(f"_b_{g}") for g in group_by], *[c for c in bounds.columns if c not in group_by])
+    cond = [F.col(g).eqNullSafe(F.col(f"_b_{g}")) for g in group_by]
+    return df.join(renamed, cond, "inner").drop(*[f"_b_{g}" for g in group_by])
 
 
 def minmax_scaled(c: str, as_float: bool = True) -> Column:
