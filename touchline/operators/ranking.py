@@ -14,6 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import ensure_checkpoint_dir
+
+
+def _sliced(df: DataFrame, sort_keys: Sequence[Column], n: int) -> DataFrame:
+    """Range slices with their slice id, fixed once: the range partitioner samples the data, so
+    the slicing is checkpointed (lazily, to the shared checkpoint folder) and every later branch
+    reads the same slices, also when tasks are retried after an executor is lost."""
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *sort_keys).withColumn("_slice", F.spark_partition_id())
+    return ranged.checkpoint(eager=False)
+
 
 def rank_within(
     df: DataFrame,
@@ -28,7 +39,7 @@ def rank_within(
     groups = list(partition_by)
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
 
-    sliced = df.repartitionByRange(n, *sort_keys).withColumn("_slice", F.spark_partition_id())
+    sliced = _sliced(df, sort_keys, n)
     local_w = Window.partitionBy("_slice", *groups).orderBy(*order_by)
     count_w = Window.partitionBy("_slice", *groups)
     local = sliced.withColumns(

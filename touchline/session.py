@@ -31,3 +31,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder (needed by ``DataFrame.checkpoint``)."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/touchline/rdd")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the cluster's file system (a metadata call on the driver)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
