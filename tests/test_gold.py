@@ -53,3 +53,48 @@ def test_performance_is_sorted_by_goals_then_assists(spark, sf01):
     rows = gold.player_performance(spark, sf01).select("goals_total", "assists_total").collect()
     pairs = [(r[0], r[1]) for r in rows]
     assert pairs == sorted(pairs, reverse=True)
+
+
+def _fake_bronze(spark, rows):
+    """Made-up Bronze rows for the failure paths (ids, names and figures are invented)."""
+    from touchline.sources.bronze import bronze_schema
+
+    return spark.createDataFrame(rows, bronze_schema())
+
+
+def _record(pid, nationality, minutes, league=135):
+    import datetime as dt
+
+    stat = {
+        "team": {"id": 10, "name": "Alpha"}, "league": {"id": league, "name": "L", "season": 2024, "country": None},
+        "games": {"appearences": 10, "lineups": 10, "minutes": minutes, "position": "Attacker", "rating": "7.0"},
+    }
+    player = {"id": pid, "name": f"Player {pid}", "nationality": nationality}
+    ts = dt.datetime(2024, 10, 1, 3, 0, 0)
+    return (player, [stat], None, f"team_10_page_1_{pid}.json", ts, ts)
+
+
+def test_null_player_id_fails_silver_and_reports(spark):
+    import pytest
+    from touchline.plans import silver as silver_plan
+
+    bronze = _fake_bronze(spark, [_record(1, "Colombia", 1000), _record(None, "Colombia", 1000)])
+    with pytest.raises(Exception, match="valid_player_id"):
+        silver_plan.checked_silver(bronze).collect()
+    with pytest.raises(Exception, match="valid_player_id"):
+        silver_plan.build_silver(bronze)
+    # A NULL id outside the target league does not stop the run.
+    ok = _fake_bronze(spark, [_record(1, "Colombia", 1000), _record(None, "Colombia", 1000, league=137)])
+    assert silver_plan.checked_silver(ok).count() == 1
+
+
+def test_empty_qualified_cohort_fails_ranking(spark):
+    import pytest
+
+    bronze = _fake_bronze(spark, [_record(1, "Colombia", 899), _record(2, "Brazil", 2000)])
+    from touchline.plans import silver as silver_plan
+
+    s = silver_plan.checked_silver(bronze)
+    with pytest.raises(Exception, match="900"):
+        gold.ranking_report(s).collect()
+    assert gold.summary_report(s).collect()[0]["total_players"] == 1

@@ -10,7 +10,7 @@ from touchline.functions import clean_display, clean_key, extract_number
 from touchline.operators.history import deltas, versions
 from touchline.operators.records import explode_records
 from touchline.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample
-from touchline.plans.silver import build_silver, silver_all_leagues_rows
+from touchline.plans.silver import checked_silver, silver_all_leagues_rows
 from touchline.sources.tables import read_table
 
 AUDIT_SEED = 20240801
@@ -206,5 +206,5 @@ def approx_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    silver, _ = build_silver(_bronze(spark, tables_dir))
+    silver = checked_silver(_bronze(spark, tables_dir))
     return bernoulli_sample(silver, ["player_id", "team_id", "season"], 0.01, AUDIT_SEED)

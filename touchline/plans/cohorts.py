@@ -23,7 +23,7 @@ from touchline.plans.gold import (
     summary_measures,
     team_measures,
 )
-from touchline.plans.silver import build_silver, silver_all_leagues_rows
+from touchline.plans.silver import checked_silver, silver_all_leagues_rows
 from touchline.sources.tables import read_table
 
 
@@ -61,7 +61,7 @@ def rankings_by_league_position(silver_all: DataFrame, config: PipelineConfig =
 
 def nationality_rankings(spark: SparkSession, tables_dir: str, config: PipelineConfig = PipelineConfig()) -> DataFrame:
     """Cohort ranking of every nationality at once."""
-    silver, _ = build_silver(read_table(spark, tables_dir, "bronze_players"), config)
+    silver = checked_silver(read_table(spark, tables_dir, "bronze_players"), config)
     return rankings_by_nationality(silver, config)
 
 
@@ -76,7 +76,7 @@ def team_contribution_all_nationalities(
     spark: SparkSession, tables_dir: str, config: PipelineConfig = PipelineConfig()
 ) -> DataFrame:
     """Per-club contribution of every nationality."""
-    silver, _ = build_silver(read_table(spark, tables_dir, "bronze_players"), config)
+    silver = checked_silver(read_table(spark, tables_dir, "bronze_players"), config)
     return summarize(silver, team_measures(), ["nationality", "team_name", "season"])
 
 
@@ -84,7 +84,7 @@ def position_breakdown_all_nationalities(
     spark: SparkSession, tables_dir: str, config: PipelineConfig = PipelineConfig()
 ) -> DataFrame:
     """Position and season breakdown of qualified rows of every nationality."""
-    silver, _ = build_silver(read_table(spark, tables_dir, "bronze_players"), config)
+    silver = checked_silver(read_table(spark, tables_dir, "bronze_players"), config)
     return summarize(qualified(silver, config.min_minutes), position_measures(), ["nationality", "position", "season"])
 
 
@@ -92,5 +92,5 @@ def nationality_summaries(
     spark: SparkSession, tables_dir: str, config: PipelineConfig = PipelineConfig()
 ) -> DataFrame:
     """The one-row cohort summary for every nationality in Silver."""
-    silver, _ = build_silver(read_table(spark, tables_dir, "bronze_players"), config)
+    silver = checked_silver(read_table(spark, tables_dir, "bronze_players"), config)
     return summarize(silver, summary_measures(), ["nationality"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import PipelineConfig
 from touchline.operators.ranking import top_ranked, rank_within
-from touchline.plans.silver import build_silver, silver_all_leagues_rows
+from touchline.plans.silver import checked_silver, silver_all_leagues_rows
 from touchline.sources.tables import read_table
 
 
@@ -237,5 +237,5 @@ def per90_leaders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def goalkeeper_report(spark: SparkSession, tables_dir: str, config: PipelineConfig = PipelineConfig()) -> DataFrame:
-    silver, _ = build_silver(read_table(spark, tables_dir, "bronze_players"), config)
+    silver = checked_silver(read_table(spark, tables_dir, "bronze_players"), config)
     return goalkeepers(silver, config.min_minutes)

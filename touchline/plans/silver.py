@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from touchline.config import PipelineConfig
 from touchline.functions import clean_display, clean_key, extract_number, safe_ratio, to_float, to_int
-from touchline.operators.quality import Rule, apply_expectations, expectation_metrics, violations
+from touchline.operators.quality import (
+    Rule,
+    apply_expectations,
+    expectation_metrics,
+    keep_passing,
+    violations,
+    with_fail_guard,
+)
 from touchline.operators.records import explode_records, fill_counters, latest_per_key
 from touchline.sources.tables import read_table
 
@@ -164,6 +171,12 @@ def build_silver(bronze: DataFrame, config: PipelineConfig = PipelineConfig()) -
     return apply_expectations(silver_candidates(bronze, config), SILVER_RULES)
 
 
+def checked_silver(bronze: DataFrame, config: PipelineConfig = PipelineConfig()) -> DataFrame:
+    """Silver rows as one lazy plan: reading them fails if a ``fail`` rule is broken, and the
+    ``drop`` rules are applied. Use :func:`build_silver` when the rule counts are needed too."""
+    return keep_passing(with_fail_guard(silver_candidates(bronze, config), SILVER_RULES), SILVER_RULES)
+
+
 def silver_all_leagues_rows(bronze: DataFrame) -> DataFrame:
     """Silver for every competition: NULL player ids are dropped, nothing else is."""
     return all_league_candidates(bronze).filter(F.col("player_id").isNotNull())
@@ -204,8 +217,7 @@ def silver_rule_violations(bronze: DataFrame, config: PipelineConfig = PipelineC
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver table (league 135, newest poll per player, club and season, rules enforced)."""
-    rows, _ = build_silver(read_table(spark, tables_dir, "bronze_players"))
-    return rows
+    return checked_silver(read_table(spark, tables_dir, "bronze_players"))
 
 
 def silver_all_leagues(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,6 +81,12 @@ def known_leaf_types() -> list[tuple[str, str]]:
 
 # Kind checks on VARIANT values ----------------------------------------------------------------
 
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row: the value is bound to a lambda
+    variable, so an expensive expression (a JSON parse) is not repeated at every reference."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -104,6 +110,11 @@ def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
+def _mismatch_of(dtype: T.DataType):
+    # A one-argument function: Spark reads a second lambda parameter as the element index.
+    return lambda child: mismatch(child, dtype)
+
+
 def mismatch(v: Column, dtype: T.DataType) -> Column:
     """True when the VARIANT value ``v`` has a kind the schema type does not accept.
     NULL and missing values never mismatch; numbers where text is expected are fine; an object or
@@ -112,32 +123,75 @@ def mismatch(v: Column, dtype: T.DataType) -> Column:
         not_object = _as_object(v).isNull()
         inner = None
         for f in dtype.fields:
-            m = mismatch(_field(v, f.name), f.dataType)
+            m = let(_field(v, f.name), _mismatch_of(f.dataType))
             inner = m if inner is None else (inner | m)
         return F.when(_is_missing_or_null(v), F.lit(False)).when(not_object, F.lit(True)).otherwise(inner)
     if isinstance(dtype, T.ArrayType):
         arr = _as_array(v)
         inner = F.exists(arr, lambda e: mismatch(e, dtype.elementType))
         return F.when(_is_missing_or_null(v), F.lit(False)).when(arr.isNull(), F.lit(True)).otherwise(inner)
-    kind = _kind(v)
-    if isinstance(dtype, T.LongType):
-        bad = ~kind.isin(*INTEGER_KINDS)
-    elif isinstance(dtype, T.BooleanType):
-        bad = kind != F.lit("BOOLEAN")
-    else:
-        bad = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(_is_missing_or_null(v), F.lit(False)).otherwise(bad)
+    def scalar(kind: Column) -> Column:
+        if isinstance(dtype, T.LongType):
+            bad = ~kind.isin(*INTEGER_KINDS)
+        elif isinstance(dtype, T.BooleanType):
+            bad = kind != F.lit("BOOLEAN")
+        else:
+            bad = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+        return F.when(kind.isNull() | (kind == F.lit("VOID")), F.lit(False)).otherwise(bad)
+
+    return let(_kind(v), scalar)
 
 
 def parsed(line: Column) -> Column:
     """The line as a VARIANT, NULL unless it is one complete JSON object."""
-    v = F.try_parse_json(line)
-    return F.when(_as_object(v).isNotNull() & F.rtrim(line).endswith("}"), v)
+    return let(F.try_parse_json(line), lambda v: F.when(_as_object(v).isNotNull() & F.rtrim(line).endswith("}"), v))
+
+
+def _text_only(dtype: T.DataType) -> T.DataType | None:
+    """The part of a schema made of text leaves (and the structs and arrays holding them)."""
+    if isinstance(dtype, T.StructType):
+        kept = [T.StructField(f.name, t, True) for f in dtype.fields if (t := _text_only(f.dataType)) is not None]
+        return T.StructType(kept) if kept else None
+    if isinstance(dtype, T.ArrayType):
+        inner = _text_only(dtype.elementType)
+        return T.ArrayType(inner, True) if inner is not None else None
+    return dtype if isinstance(dtype, T.StringType) else None
+
+
+def _text_mismatch(v: Column, dtype: T.DataType) -> Column:
+    """An object or array where text is expected, below structs and arrays of the schema."""
+    if isinstance(dtype, T.StructType):
+        out = None
+        for f in dtype.fields:
+            m = let(_field(v, f.name), _text_mismatch_of(f.dataType))
+            out = m if out is None else (out | m)
+        return F.coalesce(out, F.lit(False))
+    if isinstance(dtype, T.ArrayType):
+        return F.coalesce(F.exists(_as_array(v), _text_mismatch_of(dtype.elementType)), F.lit(False))
+    kind = _kind(v)
+    return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
+
+
+def _text_mismatch_of(dtype: T.DataType):
+    return lambda child: _text_mismatch(child, dtype)
+
+
+def _reader_rejects(line: Column) -> Column:
+    """Spark's JSON reader (PERMISSIVE) keeps the raw line in the corrupt-record column when a
+    number, boolean, object or array field holds a value of another kind."""
+    schema = T.StructType(list(record_schema().fields) + [T.StructField("_corrupt", T.StringType(), True)])
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    return F.from_json(line, schema, opts)["_corrupt"].isNotNull()
 
 
-def record_mismatch(v: Column) -> Column:
-    """True when a parsed record holds a value of the wrong kind for the record schema."""
-    return mismatch(v, record_schema())
+def record_mismatch(v: Column, line: Column | None = None) -> Column:
+    """True when a parsed record holds a value of the wrong kind for the record schema.
+    With the raw ``line``, the JSON reader checks the typed fields and VARIANT kinds are read
+    only for text fields; without it every field is checked on the VARIANT."""
+    if line is None:
+        return let(v, lambda x: mismatch(x, record_schema()))
+    text = _text_only(record_schema())
+    return _reader_rejects(line) | let(v, lambda x: _text_mismatch(x, text))
 
 
 def lines_to_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -147,5 +201,5 @@ def lines_to_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     withv = lines.withColumn("_v", v).filter(F.col("_v").isNotNull())
     typed = F.from_json(F.col(line_col), record_schema(), {"mode": "PERMISSIVE"})
     return withv.withColumns(
-        {"_rec": typed, "_rescued_data": F.when(record_mismatch(F.col("_v")), F.col(line_col))}
+        {"_rec": typed, "_rescued_data": F.when(record_mismatch(F.col("_v"), F.col(line_col)), F.col(line_col))}
     ).drop("_v")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.records import latest_per_key
-from touchline.sources.bronze import parsed
+from touchline.sources.bronze import let, parsed
 
 PAGE_CAP_TEXT = "Page parameter"
 
@@ -24,20 +24,25 @@ def _errors_present(errors: Column) -> Column:
 
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``_v`` (parsed body), ``status`` (ok, empty, page_cap, transient, invalid) and
-    ``results`` (elements of the response array; NULL for invalid bodies)."""
-    v = parsed(F.col("body"))
-    with_v = responses.withColumn("_v", v)
-    errors = F.variant_get(F.col("_v"), "$.errors", "variant")
-    arr = F.try_variant_get(F.col("_v"), "$.response", "array<variant>")
-    results = F.when(F.col("_v").isNull(), F.lit(None)).otherwise(F.coalesce(F.size(arr), F.lit(0)))
-    status = (
-        F.when(F.col("_v").isNull(), "invalid")
-        .when(_errors_present(errors) & F.to_json(errors).contains(PAGE_CAP_TEXT), "page_cap")
-        .when(_errors_present(errors), "transient")
-        .when(F.col("results") >= 1, "ok")
-        .otherwise("empty")
-    )
-    return with_v.withColumn("results", results.cast("int")).withColumn("status", status)
+    ``results`` (elements of the response array; NULL for invalid bodies). The body is parsed
+    once and every check reads the bound value."""
+
+    def checks(v: Column) -> Column:
+        errors = F.variant_get(v, "$.errors", "variant")
+        n = F.coalesce(F.size(F.try_variant_get(v, "$.response", "array<variant>")), F.lit(0))
+        status = (
+            F.when(v.isNull(), "invalid")
+            .when(_errors_present(errors) & F.to_json(errors).contains(PAGE_CAP_TEXT), "page_cap")
+            .when(_errors_present(errors), "transient")
+            .when(n >= 1, "ok")
+            .otherwise("empty")
+        )
+        return F.struct(v.alias("v"), F.when(v.isNotNull(), n).cast("int").alias("results"), status.alias("status"))
+
+    c = responses.withColumn("_c", let(parsed(F.col("body")), checks))
+    return c.withColumns(
+        {"_v": F.col("_c.v"), "results": F.col("_c.results"), "status": F.col("_c.status")}
+    ).drop("_c")
 
 
 def deciding(responses: DataFrame, keys: list[str]) -> DataFrame:
