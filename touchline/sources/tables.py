@@ -13,9 +13,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    A small file with few row groups scans as one or two partitions, which leaves the JSON and
+    cleaning work of every later stage on one or two cores. Large inputs already have more splits
+    than slots and are returned unchanged. Filters and column pruning still reach the scan, since
+    Catalyst pushes them below a round-robin repartition."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one stored Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Batch read of one stored Parquet table ``<tables_dir>/<name>.parquet``, spread over at
+    least the cluster's task slots."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def layer_namespaces(spark: SparkSession, env: str, root: str) -> list[str]:
