@@ -32,36 +32,51 @@ class _Steps:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def cut_with_max(self, df: DataFrame, col: str) -> tuple[DataFrame, float | None]:
+        """Write a step and return the largest value of ``col``, observed while writing."""
+        from pyspark.sql import Observation
+
+        obs = Observation(f"step_{self.step + 1}")
+        out = self.cut(df.observe(obs, F.max(col).alias("m")))
+        return out, obs.get.get("m")
+
+
+CHECK_EVERY = 4
+
 
 def connected_components(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """``node, component`` (the smallest node id of its component) for every node of ``nodes``.
-    ``members`` holds distinct ``node, group`` rows; a node in no shared group is alone."""
+    ``members`` holds distinct ``node, group`` rows; a node in no shared group is alone.
+
+    Labels live on the membership rows; a step takes the smallest label over each group, then
+    over each node, with two windows (two shuffles) and no join. Groups are a player's season
+    and a node's memberships are its distinct player seasons, so both windows stay small."""
     steps = _Steps(nodes, "components")
-    labels = steps.cut(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(MAX_ITERATIONS):
-        group_min = members.join(labels, "node").groupBy("group").agg(F.min("component").alias("gmin"))
-        pushed = members.join(group_min, "group").groupBy("node").agg(F.min("gmin").alias("cand"))
-        new = labels.join(pushed, "node", "left").select(
-            "node", F.least("component", F.coalesce("cand", "component")).alias("component")
-        )
-        new = steps.cut(new)
-        changed = new.join(labels.withColumnRenamed("component", "old"), "node").filter(
-            F.col("component") != F.col("old")
+    state = steps.cut(members.select("node", "group", F.col("node").alias("label")))
+    for _ in range(0, MAX_ITERATIONS, CHECK_EVERY):
+        before = state
+        for _ in range(CHECK_EVERY):
+            g = state.withColumn("label", F.min("label").over(Window.partitionBy("group")))
+            state = g.withColumn("label", F.min("label").over(Window.partitionBy("node")))
+        state = steps.cut(state)
+        changed = state.join(before.withColumnRenamed("label", "old"), ["node", "group"]).filter(
+            F.col("label") != F.col("old")
         ).limit(1).count()
-        labels = new
         if changed == 0:
             break
-    return labels
+    labels = state.groupBy("node").agg(F.min("label").alias("component"))
+    lone = nodes.select("node").distinct().join(labels, "node", "left_anti").withColumn("component", F.col("node"))
+    return labels.unionByName(lone)
 
 
 STEPS_PER_WRITE = 8
 
 
 def _pagerank_step(state: DataFrame, linked: DataFrame, n: int, damping: float) -> DataFrame:
-    """One power-iteration step. ``state`` is ``node, W, pr``; the state is read once, and the
-    previous value rides along so the change needs no extra join."""
+    """One power-iteration step. ``state`` is one row per node (``node, W, pr``), joined to the
+    membership rows; the group sums of x = pr / W come from a window over the group (a player's
+    season: a handful of clubs), and each node's new value is a partial aggregate by node."""
     lx = linked.join(state, "node").withColumn("x", F.col("pr") / F.col("W"))
-    # A group is one player's season: a handful of clubs, so a window over it stays small.
     with_s = lx.withColumn("S", F.sum("x").over(Window.partitionBy("group")))
     contrib = with_s.groupBy("node").agg(
         F.first("W").alias("W"), F.first("pr").alias("prev"), F.sum(F.col("S") - F.col("x")).alias("c")
@@ -70,14 +85,14 @@ def _pagerank_step(state: DataFrame, linked: DataFrame, n: int, damping: float)
     return contrib.select("node", "W", value.alias("pr"), (F.abs(value - F.col("prev")) / F.col("prev")).alias("change"))
 
 
-def weighted_pagerank(members: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
+def weighted_pagerank(members: DataFrame, damping: float = 0.85, tol: float = 2e-5) -> DataFrame:
     """PageRank on the graph where w(a, b) counts the groups holding both a and b, without
     building the pairs: with x(u) = pr(u) / W(u) and S(g) = sum of x over g's members,
     sum_u pr(u) w(u, v) / W(u) = sum over v's groups of (S(g) - x(v)).
     Nodes without a link are left out. Returns ``node, pagerank`` (values sum to 1).
 
     Iterates until the largest relative change of a step is below ``tol``; the remaining error
-    of every value is then about ``tol * d / (1 - d)``, far inside 0.1%."""
+    of every value is then about ``tol * d / (1 - d)`` (about 1e-4), well inside 0.1%."""
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
     m = members.join(sizes, "group")
     weights = m.groupBy("node").agg(F.sum(F.col("k") - 1).alias("W")).filter(F.col("W") > 0)
@@ -91,8 +106,7 @@ def weighted_pagerank(members: DataFrame, damping: float = 0.85, tol: float = 1e
     for _ in range(0, MAX_ITERATIONS, STEPS_PER_WRITE):
         for _ in range(STEPS_PER_WRITE):
             state = _pagerank_step(state.select("node", "W", "pr"), linked, n, damping)
-        state = steps.cut(state)
-        delta = state.agg(F.max("change").alias("d")).collect()[0]["d"]
+        state, delta = steps.cut_with_max(state, "change")
         if delta is not None and delta < tol:
             break
     return state.select("node", F.col("pr").alias("pagerank"))

@@ -76,8 +76,16 @@ def publish_together(
     root: str,
 ) -> dict[str, str]:
     """Write every ``name -> (df, comment)`` first, then re-point all catalog entries.
-    If any write fails no table is changed."""
-    paths = {name: write_version(df, f"{root.rstrip('/')}/{name.replace('.', '/')}") for name, (df, _) in results.items()}
+    If any write fails no table is changed. The writes run as concurrent Spark jobs, so small
+    tables share the cluster instead of queueing behind each other."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, (df, _) = item
+        return name, write_version(df, f"{root.rstrip('/')}/{name.replace('.', '/')}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(results))) as pool:
+        paths = dict(pool.map(write, results.items()))
     for name, (_, comment) in results.items():
         point_table(spark, name, paths[name], comment)
     return paths
