@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact Bronze audits, used by the tests."""
+"""Independent SQL (DuckDB dialect) for the exact Bronze audits, used by the tests."""
 
 from touchline.plans.silver_sql import CANDIDATES_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cohort reports, used by the tests as an independent
+"""Independent SQL (DuckDB dialect) for the cohort reports, used by the tests as an independent
 check. Half-up rounding is spelled through the decimal text of the value, as Spark rounds."""
 
 from touchline.config import POSITION_WEIGHTS, SCORE_INPUTS

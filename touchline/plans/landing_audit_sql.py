@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing-zone reports that need no JSON checks."""
+"""Independent SQL (DuckDB dialect) for the landing-zone reports that need no JSON checks."""
 
 LATE_LANDING_FILES_SQL = """
 WITH f AS (SELECT file_name, first(team_id) AS team_id, first(run_ts) AS run_ts, min(landed_at) AS landed_at,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-competition reports, used by the tests."""
+"""Independent SQL (DuckDB dialect) for the per-competition reports, used by the tests."""
 
 from touchline.plans.gold_sql import ranking_ctes, _round
 from touchline.plans.silver_sql import ALL_LEAGUES_SQL, CANDIDATES_SQL

@@ -10,7 +10,7 @@ from touchline.config import PipelineConfig
 from touchline.functions import round_half_up
 from touchline.operators.quality import ExpectationFailed, apply_expectations, check_fail_rules, expectation_metrics
 from touchline.operators.records import latest_per_key
-from touchline.plans.gold import cohort_rows, publish_gold, published_counts, qualified, ranked_rows
+from touchline.plans.gold import cohort_rows, publish_gold, published_counts, qualified, ranked_rows, store_metrics
 from touchline.plans.silver import (
     FLAT_COLUMNS,
     ORDER_COLUMNS,
@@ -22,7 +22,8 @@ from touchline.plans.silver import (
     silver_candidates,
 )
 from touchline.session import path_exists
-from touchline.sources.bronze import bronze_schema, lines_to_records
+from touchline.sources.bronze import bronze_schema, lines_to_records, record_schema
+from touchline.sources.schemas import stored_schema
 from touchline.sources.tables import layer_namespaces, point_table, write_version
 
 LANDING_NAME = r"team_(\d+)_page_(\d+)_(\d{8}_\d{6})\.json$"
@@ -33,25 +34,25 @@ BASE, INGESTED = "base", "ingested"
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """All Bronze rows: the bulk-loaded part plus every committed stream batch."""
-    schema = bronze_schema()
+    """All Bronze rows: the bulk-loaded part plus every committed stream batch. Columns added by
+    schema evolution are kept, and read as NULL in rows written before them."""
     parts = []
     for part in (BASE, INGESTED):
         path = f"{bronze_dir}/{part}"
         if path_exists(spark, path):
-            parts.append(spark.read.schema(schema).parquet(path))
+            parts.append(spark.read.option("mergeSchema", "true").parquet(path))
     if not parts:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], bronze_schema())
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
 # Ingestion: landing files -> Bronze ---------------------------------------------------------
 
 
-def landing_stream_to_bronze(lines: DataFrame) -> DataFrame:
+def landing_stream_to_bronze(lines: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Bronze rows from a stream of landing lines. The landing file name
     (``team_<id>_page_<n>_<yyyyMMdd_HHmmss>.json``) is taken from the file's path, so both flat
     files and one folder per landing file are accepted."""
@@ -62,10 +63,10 @@ def landing_stream_to_bronze(lines: DataFrame) -> DataFrame:
         name.alias("_source_file"),
         F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss")).alias("_run_ts"),
     )
-    recs = lines_to_records(src, "line")
+    recs = lines_to_records(src, "line", schema)
+    fields = (schema or record_schema()).fieldNames()
     return recs.select(
-        F.col("_rec.player").alias("player"),
-        F.col("_rec.statistics").alias("statistics"),
+        *[F.col(f"_rec.{f}").alias(f) for f in fields],
         "_rescued_data",
         "_source_file",
         "_run_ts",
@@ -73,12 +74,15 @@ def landing_stream_to_bronze(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_landing(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str) -> None:
+def ingest_landing(
+    spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, schema: T.StructType | None = None
+) -> None:
     """Append every landing file not yet ingested to Bronze, exactly once, then stop.
-    A rerun with no new files adds nothing; the same content under a new name is ingested again."""
+    A rerun with no new files adds nothing; the same content under a new name is ingested again.
+    ``schema`` is the (stored, additive) record schema; new fields become new Bronze columns."""
     lines = spark.readStream.format("text").option("recursiveFileLookup", "true").load(landing_dir)
     query = (
-        landing_stream_to_bronze(lines)
+        landing_stream_to_bronze(lines, schema)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
@@ -94,9 +98,11 @@ def daily_refresh(
     """Namespaces, then ingest new landing files, then rebuild Silver, then refresh the reports;
     each step runs only when the previous one succeeded. One row per published table."""
     layer_namespaces(spark, config.env, root)
-    ingest_landing(spark, landing_dir, f"{bronze_dir}/{INGESTED}", f"{root}/checkpoints/bronze")
+    schema = stored_schema(spark, landing_dir, f"{root}/schemas/landing", seed=record_schema())
+    ingest_landing(spark, landing_dir, f"{bronze_dir}/{INGESTED}", f"{root}/checkpoints/bronze", schema)
     bronze = read_bronze(spark, bronze_dir)
-    rows, _ = apply_expectations(silver_candidates(bronze, config), SILVER_RULES)
+    rows, metrics = apply_expectations(silver_candidates(bronze, config), SILVER_RULES)
+    store_metrics(spark, spark.createDataFrame(metrics), f"{root}/metrics/silver")
     silver_name = f"silver_{config.env}.players_cleaned"
     silver_path = write_version(rows, f"{root}/silver/players_cleaned")
     point_table(spark, silver_name, silver_path, "Flattened, deduplicated and checked player statistics.")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the Silver jobs return, used by the tests as an
+"""Independent SQL (DuckDB dialect) stating what the Silver jobs return, used by the tests as an
 independent check. Views named after the tables (``bronze_players`` ...) must exist."""
 
 # Flat, typed rows of every non-NULL statistics element, with the poll-order columns.

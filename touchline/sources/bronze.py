@@ -194,12 +194,12 @@ def record_mismatch(v: Column, line: Column | None = None) -> Column:
     return _reader_rejects(line) | let(v, lambda x: _text_mismatch(x, text))
 
 
-def lines_to_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def lines_to_records(lines: DataFrame, line_col: str = "line", schema: T.StructType | None = None) -> DataFrame:
     """Typed record columns for JSON-object lines; ``_rescued_data`` keeps the raw line when a
     value had the wrong kind (that value is NULL in its field). Other lines are left out."""
     v = parsed(F.col(line_col))
     withv = lines.withColumn("_v", v).filter(F.col("_v").isNotNull())
-    typed = F.from_json(F.col(line_col), record_schema(), {"mode": "PERMISSIVE"})
+    typed = F.from_json(F.col(line_col), schema or record_schema(), {"mode": "PERMISSIVE"})
     return withv.withColumns(
         {"_rec": typed, "_rescued_data": F.when(record_mismatch(F.col("_v"), F.col(line_col)), F.col(line_col))}
     ).drop("_v")
