@@ -52,3 +52,25 @@ def test_landing_files_are_written_once_per_page(spark, sf01, tmp_path):
     pages = lines.select("run_ts", "team_id", "page").distinct().count()
     files = back.select(F.input_file_name()).distinct().count()
     assert files == pages
+
+
+def test_ingestion_adds_new_fields_and_never_repeats(spark, tmp_path):
+    from touchline.plans import refresh
+
+    # Made-up landing records for the test: the second file carries a field the first lacks.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    rec1 = {"player": {"id": 1, "name": "A", "nationality": "X"}, "statistics": []}
+    (landing / "team_1_page_1_20240101_030000.json").write_text(json.dumps(rec1) + "\n\n")
+    bronze, ckpt, loc = str(tmp_path / "bronze"), str(tmp_path / "ckpt"), str(tmp_path / "schema")
+    refresh.ingest_landing(spark, str(landing), f"{bronze}/{refresh.INGESTED}", ckpt, loc)
+    assert refresh.read_bronze(spark, bronze).count() == 1
+    rec2 = {"player": {"id": 2, "name": "B", "nationality": "Y", "shirt": {"number": 9}}, "statistics": []}
+    (landing / "team_1_page_1_20241101_030000.json").write_text(json.dumps(rec2) + "\n")
+    refresh.ingest_landing(spark, str(landing), f"{bronze}/{refresh.INGESTED}", ckpt, loc)
+    refresh.ingest_landing(spark, str(landing), f"{bronze}/{refresh.INGESTED}", ckpt, loc)
+    rows = {r["player"]["id"]: r for r in refresh.read_bronze(spark, bronze).collect()}
+    assert set(rows) == {1, 2}
+    assert rows[2]["player"]["shirt"]["number"] == 9 and rows[1]["player"]["shirt"] is None
+    assert rows[2]["_source_file"] == "team_1_page_1_20241101_030000.json"
+    assert str(rows[2]["_run_ts"]) == "2024-11-01 03:00:00"

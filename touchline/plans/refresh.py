@@ -23,7 +23,8 @@ from touchline.plans.silver import (
 )
 from touchline.session import path_exists
 from touchline.sources.bronze import bronze_schema, lines_to_records, record_schema
-from touchline.sources.schemas import stored_schema
+from touchline.sources.schemas import widen_schema
+from touchline.streaming.state import committed_folders
 from touchline.sources.tables import layer_namespaces, point_table, write_version
 
 LANDING_NAME = r"team_(\d+)_page_(\d+)_(\d{8}_\d{6})\.json$"
@@ -34,29 +35,26 @@ BASE, INGESTED = "base", "ingested"
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """All Bronze rows: the bulk-loaded part plus every committed stream batch. Columns added by
-    schema evolution are kept, and read as NULL in rows written before them."""
-    parts = []
-    for part in (BASE, INGESTED):
-        path = f"{bronze_dir}/{part}"
-        if path_exists(spark, path):
-            parts.append(spark.read.option("mergeSchema", "true").parquet(path))
-    if not parts:
+    """All Bronze rows: the bulk-loaded part plus every committed ingestion batch. Columns added
+    by schema evolution are kept, and read as NULL in rows written before them."""
+    paths = []
+    if path_exists(spark, f"{bronze_dir}/{BASE}"):
+        paths.append(f"{bronze_dir}/{BASE}")
+    paths += committed_folders(spark, f"{bronze_dir}/{INGESTED}", "batch_")
+    if not paths:
         return spark.createDataFrame([], bronze_schema())
+    parts = [spark.read.option("mergeSchema", "true").parquet(p) for p in paths]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
-# Ingestion: landing files -> Bronze ---------------------------------------------------------
-
-
-def landing_stream_to_bronze(lines: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    """Bronze rows from a stream of landing lines. The landing file name
+def landing_batch_to_bronze(lines: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """Bronze rows from landing lines (``value``, ``_path``). The landing file name
     (``team_<id>_page_<n>_<yyyyMMdd_HHmmss>.json``) is taken from the file's path, so both flat
     files and one folder per landing file are accepted."""
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"(team_\d+_page_\d+_\d{8}_\d{6}\.json)", 1)
+    name = F.regexp_extract(F.col("_path"), r"(team_\d+_page_\d+_\d{8}_\d{6}\.json)", 1)
     stamp = F.regexp_extract(name, LANDING_NAME, 3)
     src = lines.select(
         F.col("value").alias("line"),
@@ -75,19 +73,36 @@ def landing_stream_to_bronze(lines: DataFrame, schema: T.StructType | None = Non
 
 
 def ingest_landing(
-    spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, schema: T.StructType | None = None
+    spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, schema_location: str | None = None,
+    files_per_batch: int = 10_000,
 ) -> None:
     """Append every landing file not yet ingested to Bronze, exactly once, then stop.
-    A rerun with no new files adds nothing; the same content under a new name is ingested again.
-    ``schema`` is the (stored, additive) record schema; new fields become new Bronze columns."""
-    lines = spark.readStream.format("text").option("recursiveFileLookup", "true").load(landing_dir)
+
+    Each micro-batch infers the schema of its own new files only, adds their new fields to the
+    stored schema (never changing a stored type), parses its lines with it and writes its rows to
+    its own Bronze folder; a replayed batch rewrites that folder, so nothing is lost or doubled.
+    A rerun with no new files adds nothing; the same content under a new name is ingested again."""
+    lines = (
+        spark.readStream.format("text")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(landing_dir)
+        .select("value", F.col("_metadata.file_path").alias("_path"))
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        schema = record_schema()
+        if schema_location:
+            files = [r["_path"] for r in batch.select("_path").distinct().collect()]
+            schema = widen_schema(spark, files, schema_location, seed=record_schema())
+        rows = landing_batch_to_bronze(batch, schema)
+        rows.write.mode("overwrite").parquet(f"{bronze_dir}/batch_{batch_id:09d}")
+
     query = (
-        landing_stream_to_bronze(lines, schema)
-        .writeStream.format("parquet")
-        .outputMode("append")
+        lines.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(bronze_dir)
+        .start()
     )
     query.awaitTermination()
 
@@ -98,8 +113,9 @@ def daily_refresh(
     """Namespaces, then ingest new landing files, then rebuild Silver, then refresh the reports;
     each step runs only when the previous one succeeded. One row per published table."""
     layer_namespaces(spark, config.env, root)
-    schema = stored_schema(spark, landing_dir, f"{root}/schemas/landing", seed=record_schema())
-    ingest_landing(spark, landing_dir, f"{bronze_dir}/{INGESTED}", f"{root}/checkpoints/bronze", schema)
+    ingest_landing(
+        spark, landing_dir, f"{bronze_dir}/{INGESTED}", f"{root}/checkpoints/bronze", f"{root}/schemas/landing"
+    )
     bronze = read_bronze(spark, bronze_dir)
     rows, metrics = apply_expectations(silver_candidates(bronze, config), SILVER_RULES)
     store_metrics(spark, spark.createDataFrame(metrics), f"{root}/metrics/silver")

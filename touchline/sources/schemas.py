@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from touchline.session import path_exists
 
 
-def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a folder of JSON-lines files; with no schema the types are inferred."""
+def json_scan(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Read JSON-lines files (a folder or a list of files); with no schema the types are inferred
+    in one distributed pass."""
     reader = spark.read.option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
@@ -47,6 +48,30 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
+def load_schema(spark: SparkSession, location: str) -> T.StructType | None:
+    """The schema stored at ``location``, or None."""
+    stored = _read_text(spark, f"{location}/current")
+    return T.StructType.fromJson(json.loads(stored)) if stored else None
+
+
+def widen_schema(
+    spark: SparkSession, files: list[str], location: str, seed: T.StructType | None = None
+) -> T.StructType:
+    """Merge the inferred schema of ``files`` (the new files of one batch) into the stored schema
+    and store the result. Merging the same files again gives the same schema."""
+    base = load_schema(spark, location) or seed or T.StructType([])
+    if not files:
+        return base
+    inferred = json_scan(spark, files).schema
+    inferred = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
+    merged = merge_schemas(base, inferred)
+    if merged != base or load_schema(spark, location) is None:
+        spark.createDataFrame([(merged.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{location}/current"
+        )
+    return merged
+
+
 def stored_schema(
     spark: SparkSession, landing_dir: str, location: str, seed: T.StructType | None = None
 ) -> T.StructType:

@@ -32,6 +32,19 @@ def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(out)
 
 
+def committed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Sub-folders of ``root`` named ``<prefix>...`` whose write finished (``_SUCCESS``)."""
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(f"{root.rstrip('/')}/{name}")
+    return sorted(out)
+
+
 def read_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest committed version (below ``before`` when given), or None."""
     versions = [v for v in committed_versions(spark, state_dir) if before is None or v < before]
