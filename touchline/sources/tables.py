@@ -13,16 +13,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Bytes of stored (compressed) input per partition below which a scan is split further.
+SPREAD_BYTES = 256 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has task slots.
+    """Split a scan that has fewer partitions than its size warrants.
 
-    A small file with few row groups scans as one or two partitions, which leaves the JSON and
-    cleaning work of every later stage on one or two cores. Large inputs already have more splits
-    than slots and are returned unchanged. Filters and column pruning still reach the scan, since
-    Catalyst pushes them below a round-robin repartition."""
+    A file with few row groups scans as one or two partitions, which leaves the JSON and cleaning
+    work of every later stage on one or two cores. The target is one partition per
+    ``SPREAD_BYTES`` of input, capped by the cluster's task slots, so a tiny register stays one
+    partition and large inputs, which already have more splits than that, are unchanged.
+    Filters and column pruning still reach the scan: Catalyst pushes them below the repartition."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(slots, max(1, -(-size // SPREAD_BYTES)))
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
