@@ -93,8 +93,7 @@ def ingest_landing(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         schema = record_schema()
         if schema_location:
-            files = [r["_path"] for r in batch.select("_path").distinct().collect()]
-            schema = widen_schema(spark, files, schema_location, seed=record_schema())
+            schema = widen_schema(spark, batch, schema_location, seed=record_schema())
         rows = landing_batch_to_bronze(batch, schema)
         rows.write.mode("overwrite").parquet(f"{bronze_dir}/batch_{batch_id:09d}")
 

@@ -54,15 +54,23 @@ def load_schema(spark: SparkSession, location: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(stored)) if stored else None
 
 
+def infer_json_schema(lines: DataFrame, col: str = "value") -> T.StructType:
+    """Schema of a column of JSON texts, inferred in one distributed pass over the rows already in
+    hand (``DataFrameReader.json`` over a Dataset of strings), without listing or reading files."""
+    spark = lines.sparkSession
+    encoder = spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING()
+    texts = getattr(lines.select(col)._jdf, "as")(encoder)
+    jschema = spark._jsparkSession.read().option("mode", "PERMISSIVE").json(texts).schema()
+    return T.StructType.fromJson(json.loads(jschema.json()))
+
+
 def widen_schema(
-    spark: SparkSession, files: list[str], location: str, seed: T.StructType | None = None
+    spark: SparkSession, lines: DataFrame, location: str, seed: T.StructType | None = None, col: str = "value"
 ) -> T.StructType:
-    """Merge the inferred schema of ``files`` (the new files of one batch) into the stored schema
-    and store the result. Merging the same files again gives the same schema."""
+    """Merge the inferred schema of ``lines`` (the new lines of one batch) into the stored schema
+    and store the result. Merging the same lines again gives the same schema."""
     base = load_schema(spark, location) or seed or T.StructType([])
-    if not files:
-        return base
-    inferred = json_scan(spark, files).schema
+    inferred = infer_json_schema(lines, col)
     inferred = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
     merged = merge_schemas(base, inferred)
     if merged != base or load_schema(spark, location) is None:
