@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``u, v``: two columns of one ordered type);
     the component is its smallest node. Self-links and repeated edges are allowed, rows with a
     null end are left out, and no edges give no rows. Steps repeat until the edges stay the same."""
-    state = stored(_small_star(edges.filter("u is not null and v is not null")), "components")
+    known = stored(edges.filter("u is not null and v is not null"), "links")  # read twice by a step
+    state = stored(_small_star(known), "components")
     mark = None
     while True:
         now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
