@@ -1,10 +1,10 @@
 """Graph algorithms over membership lists: a node (club) belongs to groups (a player's season),
 and two nodes are linked when they share a group.
 
-Nothing here emits all pairs of a group: components propagate the smallest label through the
-bipartite node-group graph, and PageRank pushes mass node -> group -> node, which is the same
-as walking the weighted pair graph. Each iteration is two joins and two aggregates, and the
-state is checkpointed to the shared folder so lineage stays short.
+Memberships are reduced to links between nodes or to distinct sets of nodes before anything
+iterates, so a step's cost follows the number of clubs, not of player seasons. All pairs of a group
+are never built. State is written to the shared folder after every step, so lineage stays short, and
+steps repeat until the result stands, however many that takes.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from touchline.session import fresh_work_dir
 
-MAX_ITERATIONS = 200
-
 
 class _Steps:
     """Iteration state written as a table per step in the shared checkpoint folder: one job per
@@ -41,45 +39,45 @@ class _Steps:
         return out, obs.get.get("m")
 
 
-CHECK_EVERY = 4
-
-
 def connected_components(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """``node, component`` (the smallest node id of its component) for every node of ``nodes``.
     ``members`` holds distinct ``node, group`` rows; a node in no shared group is alone.
 
-    Labels live on the membership rows; a step takes the smallest label over each group, then
-    over each node, with two windows (two shuffles) and no join. Groups are a player's season
-    and a node's memberships are its distinct player seasons, so both windows stay small."""
+    Every node is linked to the smallest one of each of its groups. A step offers the smallest label
+    around a node to the node and to the one it is labelled with, so whole parts join at once; then
+    every node takes the label of its label. The number of steps grows with the logarithm of the size."""
     steps = _Steps(nodes, "components")
-    state = steps.cut(members.select("node", "group", F.col("node").alias("label")))
-    for _ in range(0, MAX_ITERATIONS, CHECK_EVERY):
-        before = state
-        for _ in range(CHECK_EVERY):
-            g = state.withColumn("label", F.min("label").over(Window.partitionBy("group")))
-            state = g.withColumn("label", F.min("label").over(Window.partitionBy("node")))
-        state = steps.cut(state)
-        changed = state.join(before.withColumnRenamed("label", "old"), ["node", "group"]).filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        if changed == 0:
-            break
-    labels = state.groupBy("node").agg(F.min("label").alias("component"))
-    lone = nodes.select("node").distinct().join(labels, "node", "left_anti").withColumn("component", F.col("node"))
-    return labels.unionByName(lone)
+    hubs = members.groupBy("group").agg(F.min("node").alias("hub"))
+    spokes = members.join(hubs, "group").filter(F.col("node") != F.col("hub")).select("node", "hub").distinct()
+    links = steps.cut(spokes.unionByName(spokes.select(F.col("hub").alias("node"), F.col("node").alias("hub"))))
+    everyone = nodes.select("node").unionByName(members.select("node")).distinct()
+    state, changed = steps.cut(everyone.select("node", F.col("node").alias("label"))), 1
+    while changed:
+        near = links.join(state.withColumnRenamed("node", "hub"), "hub").groupBy("node").agg(F.min("label").alias("near"))
+        seen = near.join(state, "node")
+        offers = seen.select("node", "near").unionByName(seen.select(F.col("label").alias("node"), "near"))
+        near = offers.groupBy("node").agg(F.min("near").alias("near"))
+        hooked = state.join(near, "node", "left").withColumn("next", F.least("label", "near"))
+        labels = hooked.select(F.col("node").alias("next"), F.col("next").alias("further"))
+        moved = hooked.join(labels, "next").select(
+            "node", F.col("further").alias("label"), (F.col("further") != F.col("label")).cast("int").alias("changed")
+        )
+        state, changed = steps.cut_with_max(moved, "changed")
+        state = state.drop("changed")
+    return state.select("node", F.col("label").alias("component"))
 
 
 STEPS_PER_WRITE = 8
 
 
 def _pagerank_step(state: DataFrame, linked: DataFrame, n: int, damping: float) -> DataFrame:
-    """One power-iteration step. ``state`` is one row per node (``node, W, pr``), joined to the
-    membership rows; the group sums of x = pr / W come from a window over the group (a player's
-    season: a handful of clubs), and each node's new value is a partial aggregate by node."""
+    """One power-iteration step. ``state`` is one row per node (``node, W, pr``), joined to the sets it
+    belongs to; the sums of x = pr / W come from a window over the set (a handful of clubs), and each
+    node's new value is a partial aggregate by node."""
     lx = linked.join(state, "node").withColumn("x", F.col("pr") / F.col("W"))
-    with_s = lx.withColumn("S", F.sum("x").over(Window.partitionBy("group")))
+    with_s = lx.withColumn("S", F.sum("x").over(Window.partitionBy("set")))
     contrib = with_s.groupBy("node").agg(
-        F.first("W").alias("W"), F.first("pr").alias("prev"), F.sum(F.col("S") - F.col("x")).alias("c")
+        F.first("W").alias("W"), F.first("pr").alias("prev"), F.sum(F.col("times") * (F.col("S") - F.col("x"))).alias("c")
     )
     value = F.lit((1 - damping) / n) + F.lit(damping) * F.col("c")
     return contrib.select("node", "W", value.alias("pr"), (F.abs(value - F.col("prev")) / F.col("prev")).alias("change"))
@@ -88,27 +86,25 @@ def _pagerank_step(state: DataFrame, linked: DataFrame, n: int, damping: float)
 def weighted_pagerank(members: DataFrame, damping: float = 0.85, tol: float = 2e-5) -> DataFrame:
     """PageRank on the graph where w(a, b) counts the groups holding both a and b, without
     building the pairs: with x(u) = pr(u) / W(u) and S(g) = sum of x over g's members,
-    sum_u pr(u) w(u, v) / W(u) = sum over v's groups of (S(g) - x(v)).
-    Nodes without a link are left out. Returns ``node, pagerank`` (values sum to 1).
+    sum_u pr(u) w(u, v) / W(u) = sum over v's groups of (S(g) - x(v)). Groups with the same members
+    are one set with a count. Nodes without a link are left out. Returns ``node, pagerank`` (values
+    sum to 1).
 
     Iterates until the largest relative change of a step is below ``tol``; the remaining error
     of every value is then about ``tol * d / (1 - d)`` (about 1e-4), well inside 0.1%."""
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
-    m = members.join(sizes, "group")
-    weights = m.groupBy("node").agg(F.sum(F.col("k") - 1).alias("W")).filter(F.col("W") > 0)
     steps = _Steps(members, "pagerank")
-    linked = steps.cut(m.filter(F.col("k") >= 2).select("node", "group"))
-    state = steps.cut(weights)
+    groups = members.groupBy("group").agg(F.array_sort(F.collect_set("node")).alias("set")).filter(F.size("set") >= 2)
+    sets = groups.groupBy("set").agg(F.count(F.lit(1)).alias("times"))
+    linked = steps.cut(sets.select("set", "times", F.explode("set").alias("node")))
+    state = steps.cut(linked.groupBy("node").agg(F.sum(F.col("times") * (F.size("set") - 1)).alias("W")))
     n = state.count()
     if n == 0:
         return state.select("node", F.lit(0.0).alias("pagerank"))
-    state = state.select("node", "W", F.lit(1.0 / n).alias("pr"))
-    for _ in range(0, MAX_ITERATIONS, STEPS_PER_WRITE):
+    state, delta = state.select("node", "W", F.lit(1.0 / n).alias("pr")), None
+    while delta is None or delta >= tol:
         for _ in range(STEPS_PER_WRITE):
             state = _pagerank_step(state.select("node", "W", "pr"), linked, n, damping)
         state, delta = steps.cut_with_max(state, "change")
-        if delta is not None and delta < tol:
-            break
     return state.select("node", F.col("pr").alias("pagerank"))
 
 

@@ -67,20 +67,13 @@ def apply_expectations(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame,
 
 
 def with_fail_guard(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``df`` that fails when read if any ``fail`` rule is broken, without a separate job: the
-    violation counts are one global aggregate row, broadcast into the rows, and the guard raises
-    while that row is built, before any output row (or written file) is produced."""
-    fails = [r for r in rules if r.action == "fail"]
-    if not fails:
-        return df
-    counts = df.agg(*[F.count_if(~r.passes()).alias(f"_f{i}") for i, r in enumerate(fails)])
-    broken = None
-    for i, r in enumerate(fails):
-        msg = F.concat(F.lit(f"expectation {r.name} failed on "), F.col(f"_f{i}").cast("string"), F.lit(" rows"))
-        check = F.when(F.col(f"_f{i}") > 0, F.raise_error(msg))
-        broken = check if broken is None else F.coalesce(broken, check)
-    guard = counts.select(F.coalesce(broken.cast("boolean"), F.lit(True)).alias("_guard_ok"))
-    return df.crossJoin(F.broadcast(guard)).filter(F.col("_guard_ok")).drop("_guard_ok")
+    """``df`` that fails when read if a row breaks a ``fail`` rule. The rows are checked where they
+    pass by, so the input is read once; a failed task keeps a written table from being committed."""
+    for r in rules:
+        if r.action == "fail":
+            broken = F.raise_error(F.lit(f"expectation {r.name} failed")).cast("boolean")
+            df = df.filter(F.when(r.passes(), F.lit(True)).otherwise(broken))
+    return df
 
 
 def require_rows(df: DataFrame, message: str) -> DataFrame:

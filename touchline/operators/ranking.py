@@ -67,5 +67,7 @@ def top_ranked(
     k: int,
     rank_col: str = "rank",
 ) -> DataFrame:
-    """Rows whose rank within their group is at most ``k`` (ties at the cut are all kept)."""
-    return rank_within(df, order_by, partition_by, rank_col).filter(F.col(rank_col) <= k)
+    """Rows whose rank within their group is at most ``k`` (ties at the cut are all kept). Spark cuts
+    every task's rows to the first ``k`` ranks before the shuffle, so a large group stays small."""
+    rank = F.rank().over(Window.partitionBy(*partition_by).orderBy(*order_by)).cast("int")
+    return df.withColumn(rank_col, rank).filter(F.col(rank_col) <= k)

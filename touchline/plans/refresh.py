@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from touchline.config import PipelineConfig
 from touchline.functions import round_half_up
+from touchline.functions.json import is_blank
 from touchline.operators.quality import ExpectationFailed, apply_expectations, check_fail_rules, expectation_metrics
 from touchline.operators.records import latest_per_key
 from touchline.plans.gold import cohort_rows, publish_gold, published_counts, qualified, ranked_rows, store_metrics
@@ -22,7 +23,7 @@ from touchline.plans.silver import (
     silver_candidates,
 )
 from touchline.session import path_exists
-from touchline.sources.bronze import bronze_schema, lines_to_records, record_schema
+from touchline.sources.bronze import bronze_schema, lines_to_records, parsed, record_schema
 from touchline.sources.schemas import widen_schema
 from touchline.streaming.state import committed_folders
 from touchline.sources.tables import layer_namespaces, point_table, write_version
@@ -72,6 +73,20 @@ def landing_batch_to_bronze(lines: DataFrame, schema: T.StructType | None = None
     )
 
 
+def quarantine_dir(bronze_dir: str) -> str:
+    """The folder beside an ingested Bronze folder that keeps the lines it could not take."""
+    return f"{bronze_dir.rstrip('/')}_quarantine"
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """``line, _source_file, _ingested_at`` of the landing lines that are neither blank nor one JSON
+    object. With the Bronze rows and the blank lines they add up to all landed lines."""
+    line = F.coalesce(F.col("value"), F.lit(""))
+    return lines.filter(parsed(line).isNull() & ~is_blank(line)).select(
+        F.col("value").alias("line"), F.col("_path").alias("_source_file"), F.localtimestamp().alias("_ingested_at")
+    )
+
+
 def ingest_landing(
     spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, schema_location: str | None = None,
     files_per_batch: int = 10_000,
@@ -81,6 +96,7 @@ def ingest_landing(
     Each micro-batch infers the schema of its own new files only, adds their new fields to the
     stored schema (never changing a stored type), parses its lines with it and writes its rows to
     its own Bronze folder; a replayed batch rewrites that folder, so nothing is lost or doubled.
+    Lines that are no JSON object are kept in a quarantine folder beside Bronze.
     A rerun with no new files adds nothing; the same content under a new name is ingested again."""
     lines = (
         spark.readStream.format("text")
@@ -94,6 +110,7 @@ def ingest_landing(
         schema = record_schema()
         if schema_location:
             schema = widen_schema(spark, batch, schema_location, seed=record_schema())
+        rejected_lines(batch).write.mode("overwrite").parquet(f"{quarantine_dir(bronze_dir)}/batch_{batch_id:09d}")
         rows = landing_batch_to_bronze(batch, schema)
         rows.write.mode("overwrite").parquet(f"{bronze_dir}/batch_{batch_id:09d}")
 
@@ -120,7 +137,7 @@ def daily_refresh(
     store_metrics(spark, spark.createDataFrame(metrics), f"{root}/metrics/silver")
     silver_name = f"silver_{config.env}.players_cleaned"
     silver_path = write_version(rows, f"{root}/silver/players_cleaned")
-    point_table(spark, silver_name, silver_path, "Flattened, deduplicated and checked player statistics.")
+    point_table(spark, silver_name, silver_path, "Silver: newest poll of each player, club and season in the target league, after all rules.")
     silver = spark.read.parquet(silver_path)
     paths = publish_gold(spark, silver, root, config)
     counts = published_counts(spark, {"players_cleaned": silver_path, **paths})

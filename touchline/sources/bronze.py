@@ -143,8 +143,17 @@ def mismatch(v: Column, dtype: T.DataType) -> Column:
 
 
 def parsed(line: Column) -> Column:
-    """The line as a VARIANT, NULL unless it is one complete JSON object."""
-    return let(F.try_parse_json(line), lambda v: F.when(_as_object(v).isNotNull() & F.rtrim(line).endswith("}"), v))
+    """The line as a VARIANT, NULL unless it is one complete JSON object; white space around it is
+    allowed. The parser stops behind the first value, so the line is read as the first element of an
+    array: more text behind the object breaks the array or gives it more elements."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+
+    def single(pair: Column) -> Column:
+        first = F.try_variant_get(pair, "$[0]", "variant")
+        two = F.size(_as_array(pair)) == 2
+        return F.when(two & _as_object(first).isNotNull(), first)
+
+    return let(wrapped, single)
 
 
 def _text_only(dtype: T.DataType) -> T.DataType | None:

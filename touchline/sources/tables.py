@@ -11,32 +11,12 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-
-
-# Bytes of stored (compressed) input per partition below which a scan is split further.
-SPREAD_BYTES = 256 * 1024
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Split a scan that has fewer partitions than its size warrants.
-
-    A file with few row groups scans as one or two partitions, which leaves the JSON and cleaning
-    work of every later stage on one or two cores. The target is one partition per
-    ``SPREAD_BYTES`` of input, capped by the cluster's task slots, so a tiny register stays one
-    partition and large inputs, which already have more splits than that, are unchanged.
-    Filters and column pruning still reach the scan: Catalyst pushes them below the repartition."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    target = min(slots, max(1, -(-size // SPREAD_BYTES)))
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one stored Parquet table ``<tables_dir>/<name>.parquet``, spread over at
-    least the cluster's task slots."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    """Batch read of one stored Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def layer_namespaces(spark: SparkSession, env: str, root: str) -> list[str]:
@@ -67,7 +47,7 @@ def point_table(spark: SparkSession, name: str, path: str, comment: str) -> None
         spark.sql(f"REFRESH TABLE {name}")
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = '{_sql_text(comment)}')")
+    spark.sql(f"COMMENT ON TABLE {name} IS '{_sql_text(comment)}'")
 
 
 def materialize_table(spark: SparkSession, df: DataFrame, name: str, comment: str, table_root: str) -> str:
@@ -83,7 +63,7 @@ def publish_together(
     root: str,
 ) -> dict[str, str]:
     """Write every ``name -> (df, comment)`` first, then re-point all catalog entries.
-    If any write fails no table is changed. The writes run as concurrent Spark jobs, so small
+    If any write fails no table is changed, and if re-pointing fails all tables point where they did. The writes run as concurrent Spark jobs, so small
     tables share the cluster instead of queueing behind each other."""
     from concurrent.futures import ThreadPoolExecutor
 
@@ -93,15 +73,33 @@ def publish_together(
 
     with ThreadPoolExecutor(max_workers=max(1, len(results))) as pool:
         paths = dict(pool.map(write, results.items()))
-    for name, (_, comment) in results.items():
-        point_table(spark, name, paths[name], comment)
+    before = {name: table_location(spark, name) for name in results}
+    moved = []
+    try:
+        for name, (_, comment) in results.items():
+            moved.append(name)
+            point_table(spark, name, paths[name], comment)
+    except Exception:
+        for name in moved:
+            if before[name]:
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{before[name]}'")
+                spark.sql(f"REFRESH TABLE {name}")
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")  # external: its files stay
+        raise
     return paths
 
 
+def _table_detail(spark: SparkSession, name: str, detail: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == detail).collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder a catalog table points at, or None if there is no such table."""
+    return _table_detail(spark, name, "Location") if spark.catalog.tableExists(name) else None
+
+
 def table_comment(spark: SparkSession, name: str) -> str | None:
     """The comment stored on a catalog table, or None."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
-    for r in rows:
-        if r["key"] == "comment":
-            return r["value"]
-    return None
+    return _table_detail(spark, name, "Comment")

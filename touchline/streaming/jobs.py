@@ -133,10 +133,12 @@ def _daily_fold(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Lines of one arrival-ordered batch: W = newest run_ts seen strictly before each line (from
     earlier batches and earlier lines of this batch); a line is late when its day closed, i.e.
     window_start + 1 day <= W - 2 days."""
-    w_prev = None if state is None else state.agg(F.max("max_run_ts").alias("w")).collect()[0]["w"]
     order = [F.col("landed_at").asc(), F.col("line_id").asc()]
     b = max_before(batch.select("line_id", "landed_at", "run_ts", "file_name"), order, "run_ts", "_w")
-    w = F.col("_w") if w_prev is None else F.greatest(F.col("_w"), F.lit(w_prev).cast("timestamp_ntz"))
+    w = F.col("_w")
+    if state is not None:  # one row, joined as a column: timestamps never pass through the driver's time zone
+        b = b.crossJoin(F.broadcast(state.agg(F.max("max_run_ts").alias("_w_before"))))
+        w = F.greatest("_w", "_w_before")
     day = F.date_trunc("DAY", F.col("run_ts")).cast("timestamp_ntz")
     late = (day + F.expr("INTERVAL 1 DAY")) <= (w - F.expr(f"INTERVAL {WATERMARK_DELAY_DAYS} DAYS"))
     flagged = b.withColumns({"window_start": day, "_late": F.coalesce(late, F.lit(False))})
