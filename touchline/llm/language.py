@@ -9,6 +9,7 @@ positions, normalised over the languages. Words over ``UNIT_BYTES`` are read in
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from touchline.llm.byte_network import ByteNetwork
 from touchline.llm.tokens import text_batches
 
 UNIT_BYTES = 32
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 LETTER = re.compile(r"[^\W\d_]")
 NO_LANGUAGE = "und"
 
@@ -39,8 +40,6 @@ class LanguageModel:
         self.sums = np.zeros((0, len(languages) + 1), np.float32)
 
     def _learn_words(self, words: list[str]) -> None:
-        if len(self.rows) > CACHED_WORDS:
-            self.rows, self.sums = {}, self.sums[:0]
         units, owner = [], []
         for i, word in enumerate(words):
             for u in _units(word):
@@ -57,9 +56,10 @@ class LanguageModel:
             return [(NO_LANGUAGE, 0.0)] * len(texts)
         split = [t.split() if LETTER.search(t) else [] for t in texts]
         distinct = set().union(*split)
+        if len(self.rows) > CACHED_WORDS:  # the words seen first are the common ones
+            half = CACHED_WORDS // 2
+            self.rows, self.sums = dict(islice(self.rows.items(), half)), self.sums[:half].copy()
         if new := sorted(distinct - self.rows.keys()):
-            if len(self.rows) > CACHED_WORDS:
-                new = sorted(distinct)
             self._learn_words(new)
         out = []
         for words in split:
@@ -112,8 +112,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def label(batches):
         own = LanguageModel(*shared.value)
         for batch in batches:
-            texts = batch.column("text_read").to_pylist()
-            found = [x for _, run in text_batches(texts) for x in own.predict(run)]
+            found = [x for _, run in text_batches(batch.column("text_read")) for x in own.predict(run)]
             arrays = [c for c, name in zip(batch.columns, batch.schema.names) if name != "text_read"]
             arrays += [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)

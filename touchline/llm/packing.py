@@ -49,7 +49,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, wit
         encoder = WordEncoder(shared.value)
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            for at, texts in text_batches(batch.column("text").to_pylist()):
+            for at, texts in text_batches(batch.column("text")):
                 rows = []
                 for doc_id, ids in zip(doc_ids[at:], encoder.encode(texts)):
                     ids, start = ids + end, 0

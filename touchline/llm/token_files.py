@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     def encode(batches):
         encoder, part, before = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at, texts in text_batches(batch.column("text").to_pylist()):
+            for at, texts in text_batches(batch.column("text")):
                 ids = [x + end for x in encoder.encode(texts)]
                 ends = np.cumsum([0] + [len(x) // 4 for x in ids])
                 yield pa.RecordBatch.from_arrays(

@@ -11,16 +11,20 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Where byte-level BPE splits a text around white space: one space belongs to the word behind it.
-WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# Where byte-level BPE splits a text around white space: one space belongs to the word behind it. A
+# comma or full stop that ends a word is split off too, so the word is remembered without it.
+WORDS = re.compile(r" ?[^\s,.]++(?:(?<=[^\W_])(?=[,.](?:\s|\Z))|\S*)|[,.](?=\s|\Z)| ?\S+|\s+(?!\S)|\s+")
 # Separators that Python takes for white space and Unicode does not; texts with them go whole.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 CACHED_LENGTH = 64
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 19
+ENCODED_AT_ONCE = 4096
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -38,28 +42,31 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
+        out = []
+        for at in range(0, len(words), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
+            found = self.tokenizer.encode_batch_fast(words[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
+            out += [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [[t] if ODD_SPACES.search(t) else WORDS.findall(t) for t in texts]
         new = list(set().union(*split) - self.known.keys())
         self.known.update(zip(new, self._ids(new)))
         out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        else:
-            for word in new:
-                if len(word) > CACHED_LENGTH:
-                    del self.known[word]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del self.known[word]
+        if len(self.known) > CACHED_WORDS:  # the words seen first are the common ones
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
         return out
 
 
-def text_batches(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """``texts`` in runs of about ``BATCH_CHARS`` characters, each with its first position; null is empty."""
+def text_batches(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """``texts`` in runs of about ``BATCH_CHARS`` characters, each with its first position; null is empty.
+    Only one run at a time is held as Python strings."""
     at, size, run = 0, 0, []
     for k, text in enumerate(texts):
-        run.append(text or "")
+        run.append(text.as_py() or "")
         size += len(run[-1])
         if size >= BATCH_CHARS:
             yield at, run
