@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.storage import work_dir
+from touchline.llm.storage import small_batches, work_dir
 from touchline.llm.tokens import WordEncoder, text_batches, tokenizer_text
 
 LAYOUT = {
@@ -56,7 +56,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     # The second key keeps many rows with one doc_id from ending up in one file.
     keys = ["doc_id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ordered.mapInArrow(encode, "doc_id long, part int, before long, ids array<int>").write.options(**LAYOUT).parquet(path)
+    encoded = ordered.mapInArrow(encode, "doc_id long, part int, before long, ids array<int>")
+    with small_batches(docs.sparkSession):
+        encoded.write.options(**LAYOUT).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

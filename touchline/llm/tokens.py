@@ -37,6 +37,7 @@ class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens are text."""
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only take memory
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
