@@ -122,3 +122,12 @@ def test_language_of_held_out_documents(spark, sf01, docs):
     assert sum(known[r.doc_id] == r.lang_pred for r in held) / len(held) > 0.95
     odd = language.predict(docs, language.LanguageModel([], None)).collect()
     assert len(odd) == len(TEXTS) and {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
+
+
+def test_texts_read_in_pieces_have_the_same_shingles(monkeypatch):
+    texts = [b" ".join(b"w%d" % (i % 97) for i in range(900)), b"x" * 950, b"a " * 300 + b"y" * 500]
+    whole = [near_duplicates.shingle_set(t) for t in texts]
+    monkeypatch.setattr(near_duplicates, "PIECE_BYTES", 100)
+    for text, shingles in zip(texts, whole):
+        assert b"".join(near_duplicates._pieces(text)) == text
+        assert near_duplicates.shingle_set(text).tolist() == shingles.tolist()

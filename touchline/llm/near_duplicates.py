@@ -69,7 +69,8 @@ def _pieces(data: bytes) -> Iterator[bytes]:
     """``data`` in pieces of about ``PIECE_BYTES`` that end at white space, to bound memory."""
     at = 0
     while len(data) - at > PIECE_BYTES:
-        blank = np.flatnonzero(SPACES[np.frombuffer(data, np.uint8, offset=at + PIECE_BYTES)][: PIECE_BYTES])
+        ahead = min(PIECE_BYTES, len(data) - at - PIECE_BYTES)
+        blank = np.flatnonzero(SPACES[np.frombuffer(data, np.uint8, ahead, at + PIECE_BYTES)])
         end = at + PIECE_BYTES + int(blank[0]) if len(blank) else len(data)
         yield data[at:end]
         at = end
