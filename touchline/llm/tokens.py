@@ -21,10 +21,9 @@ from tokenizers import Tokenizer
 WORDS = re.compile(r" ?[^\s,.]++(?:(?<=[^\W_])(?=[,.](?:\s|\Z))|\S*)|[,.](?=\s|\Z)| ?\S+|\s+(?!\S)|\s+")
 # Separators that Python takes for white space and Unicode does not; texts with them go whole.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 CACHED_LENGTH = 64
 BATCH_CHARS = 1 << 19
-ENCODED_AT_ONCE = 4096
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -33,33 +32,45 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+class KnownWords(dict):
+    """Ids of words; a word is encoded when it is looked up for the first time."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= CACHED_LENGTH:
+            self[word] = found
+        return found
+
+    def forget_newest(self, keep: int) -> None:
+        """Keep the ``keep`` words seen first: they are the common ones."""
+        first = dict(islice(self.items(), keep))
+        self.clear()
+        self.update(first)
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens are text."""
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only take memory
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        self.known = KnownWords(tokenizer)
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        out = []
-        for at in range(0, len(words), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
-            found = self.tokenizer.encode_batch_fast(words[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
-            out += [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
-        return out
+    def _encoded(self, text: str) -> bytes:
+        words = [text] if ODD_SPACES.search(text) else WORDS.findall(text)
+        ids = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > CACHED_WORDS:
+            self.known.forget_newest(keep=CACHED_WORDS // 2)
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[t] if ODD_SPACES.search(t) else WORDS.findall(t) for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                del self.known[word]
-        if len(self.known) > CACHED_WORDS:  # the words seen first are the common ones
-            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
-        return out
+        return [self._encoded(text) for text in texts]
 
 
 def text_batches(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
