@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.numbering import numbered
 from touchline.llm.storage import stored
-from touchline.llm.tokens import WordEncoder, text_batches, tokenizer_text
+from touchline.llm.tokens import text_batches, tokenizer_text, word_encoder
 
 FINE = 16
 
@@ -46,7 +46,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, wit
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "per_sequence"]
 
     def cut(batches):
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
             for at, texts in text_batches(batch.column("text")):

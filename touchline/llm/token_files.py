@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.storage import small_batches, work_dir
-from touchline.llm.tokens import WordEncoder, text_batches, tokenizer_text
+from touchline.llm.tokens import text_batches, tokenizer_text, word_encoder
 
 LAYOUT = {
     "compression": "zstd",
@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     end = int(end_id).to_bytes(4, "little")
 
     def encode(batches):
-        encoder, part, before = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = word_encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at, texts in text_batches(batch.column("text")):
                 ids = [x + end for x in encoder.encode(texts)]

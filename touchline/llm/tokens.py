@@ -11,6 +11,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import pyarrow as pa
@@ -73,6 +74,12 @@ class WordEncoder:
         return [self._encoded(text) for text in texts]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process, so that its next task knows the words of the last one."""
+    return WordEncoder(tokenizer_json)
+
+
 def text_batches(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """``texts`` in runs of about ``BATCH_CHARS`` characters, each with its first position; null is empty.
     Only one run at a time is held as Python strings."""
