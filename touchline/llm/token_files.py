@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from touchline.llm.storage import small_batches, work_dir
 from touchline.llm.tokens import text_batches, tokenizer_text, word_encoder
 
+CACHED_WORDS = 1_000_000  # about 240 MB in each Python process
+FILE_COLUMNS = "doc_id long, part int, before long, n_tokens int, ids array<int>"
 LAYOUT = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -30,7 +32,7 @@ LAYOUT = {
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
-    """Write ``doc_id, part, before, ids`` for every row of ``docs`` (``doc_id, text``): the ids of
+    """Write ``doc_id, part, before, n_tokens, ids`` for every row of ``docs`` (``doc_id, text``): the ids of
     the whole text and ``end_id``; ``before`` counts the ids ahead of it in its file ``part``.
 
     A null text is an empty one. Rows with one doc_id lie next to each other, rows without a doc_id
@@ -39,16 +41,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     end = int(end_id).to_bytes(4, "little")
 
     def encode(batches):
-        encoder, part, before = word_encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = word_encoder(shared.value, CACHED_WORDS), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at, texts in text_batches(batch.column("text")):
                 ids = [x + end for x in encoder.encode(texts)]
                 ends = np.cumsum([0] + [len(x) // 4 for x in ids])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(ids)), pa.array(np.full(len(ids), part, np.int32)),
-                     pa.array(before + ends[:-1]),
+                     pa.array(before + ends[:-1]), pa.array(np.diff(ends).astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))],
-                    names=["doc_id", "part", "before", "ids"],
+                    names=["doc_id", "part", "before", "n_tokens", "ids"],
                 )
                 before += int(ends[-1])
 
@@ -56,7 +58,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     # The second key keeps many rows with one doc_id from ending up in one file.
     keys = ["doc_id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    encoded = ordered.mapInArrow(encode, "doc_id long, part int, before long, ids array<int>")
+    encoded = ordered.mapInArrow(encode, FILE_COLUMNS)
     with small_batches(docs.sparkSession):
         encoded.write.options(**LAYOUT).parquet(path)
 
@@ -64,8 +66,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids`` from token files; ``start`` counts the ids of all documents before it.
     A query that leaves out ``ids`` does not read them."""
-    files = spark.read.schema("doc_id long, part int, before long, ids array<int>").parquet(path)
-    sizes = files.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("n"))  # one row per file
+    files = spark.read.schema(FILE_COLUMNS).parquet(path)
+    sizes = files.groupBy("part").agg(F.max(F.col("before") + F.col("n_tokens")).alias("n"))  # one row per file
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
     return files.join(F.broadcast(starts), "part").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "ids")

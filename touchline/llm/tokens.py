@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 WORDS = re.compile(r" ?[^\s,.]++(?:(?<=[^\W_])(?=[,.](?:\s|\Z))|\S*)|[,.](?=\s|\Z)| ?\S+|\s+(?!\S)|\s+")
 # Separators that Python takes for white space and Unicode does not; texts with them go whole.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 500_000  # about 120 MB in each Python process
 CACHED_LENGTH = 64
 BATCH_CHARS = 1 << 19
 
@@ -57,17 +57,18 @@ class KnownWords(dict):
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens are text."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, cached_words: int = CACHED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only take memory
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
         self.known = KnownWords(tokenizer)
+        self.cached_words = cached_words
 
     def _encoded(self, text: str) -> bytes:
         words = [text] if ODD_SPACES.search(text) else WORDS.findall(text)
         ids = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > CACHED_WORDS:
-            self.known.forget_newest(keep=CACHED_WORDS // 2)
+        if len(self.known) > self.cached_words:
+            self.known.forget_newest(keep=self.cached_words // 2)
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -75,9 +76,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str, cached_words: int = CACHED_WORDS) -> WordEncoder:
     """The encoder of this Python process, so that its next task knows the words of the last one."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, cached_words)
 
 
 def text_batches(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
