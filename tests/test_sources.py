@@ -3,7 +3,7 @@ import json
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.plans import extraction
+from touchline.plans import extraction, refresh
 from touchline.sources import responses
 from touchline.sources.schemas import json_scan, merge_schemas, stored_schema
 from touchline.sources.tables import read_table
@@ -46,7 +46,7 @@ def test_landing_files_are_written_once_per_page(spark, sf01, tmp_path):
     lines = extraction.responses_to_landing(spark, sf01)
     out = str(tmp_path / "landing")
     responses.write_landing_files(lines, out)
-    responses.write_landing_files(lines, out)  # re-running the same runs replaces their pages
+    responses.write_landing_files(lines, out)  # pages that have landed stay as they are
     back = spark.read.text(out)
     assert back.count() == lines.count()
     pages = lines.select("run_ts", "team_id", "page").distinct().count()
@@ -54,9 +54,21 @@ def test_landing_files_are_written_once_per_page(spark, sf01, tmp_path):
     assert files == pages
 
 
-def test_ingestion_adds_new_fields_and_never_repeats(spark, tmp_path):
-    from touchline.plans import refresh
+def test_responses_reach_bronze_once(spark, sf001, tmp_path):
+    lines = responses.landing_lines_from_responses(read_table(spark, sf001, "api_responses"))
+    landing, bronze, ckpt = str(tmp_path / "landing"), str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    for _ in range(2):
+        responses.write_landing_files(lines, landing)
+        refresh.ingest_landing(spark, landing, f"{bronze}/{refresh.INGESTED}", ckpt)
+    rows = refresh.read_bronze(spark, bronze).select("_source_file", "_run_ts", "player.id", "player.name").collect()
+    want = []
+    for r in lines.collect():
+        player = json.loads(r["line"])["player"]
+        want.append((r["file_name"], r["run_ts"].replace(microsecond=0, tzinfo=None), player["id"], player["name"]))
+    assert want and sorted(map(tuple, rows), key=str) == sorted(want, key=str)
+
 
+def test_ingestion_adds_new_fields_and_never_repeats(spark, tmp_path):
     # Made-up landing records for the test: the second file carries a field the first lacks.
     landing = tmp_path / "landing"
     landing.mkdir()

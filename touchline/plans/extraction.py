@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.session import fresh_work_dir
 from touchline.sources import responses as r
 from touchline.sources.tables import read_table
 
@@ -39,8 +40,11 @@ def unpack_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def responses_to_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing lines built from the captured responses of every run."""
-    return r.landing_lines_from_responses(_responses(spark, tables_dir))
+    """Landing lines built from the captured responses of every run, also written as one file per
+    landed page to a new folder of landing files."""
+    lines = r.landing_lines_from_responses(_responses(spark, tables_dir))
+    r.write_landing_files(lines, fresh_work_dir(spark, "landing"))
+    return lines
 
 
 def extraction_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.records import latest_per_key
+from touchline.session import path_exists
 from touchline.sources.bronze import let, parsed
 
 PAGE_CAP_TEXT = "Page parameter"
@@ -182,14 +183,19 @@ def run_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def write_landing_files(lines: DataFrame, landing_dir: str) -> None:
-    """Write one JSON-lines file per (run, team, page) under ``run=<stamp>/team_id=/page=``.
-    Re-writing a run replaces only that run's pages; other runs' files are never touched."""
-    out = lines.withColumn("run", file_stamp(F.col("run_ts"))).repartition("run", "team_id", "page")
+    """Write one JSON-lines file per landed page, in a folder that carries its ``file_name``, as
+    ingestion expects. Landed files never change: pages that are already there are left alone, so
+    writing a run again gives ingestion nothing new."""
+    spark = lines.sparkSession
+    if path_exists(spark, landing_dir):
+        landed = spark.read.text(landing_dir)
+        if "file_name" in landed.columns:
+            lines = lines.join(landed.select("file_name").distinct(), "file_name", "left_anti")
     (
-        out.sortWithinPartitions("run", "team_id", "page", "line_no")
-        .select("run", "team_id", "page", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run", "team_id", "page")
+        lines.repartition("file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", "line")
+        .write.mode("append")
+        .partitionBy("file_name")
         .text(landing_dir)
     )
