@@ -12,8 +12,8 @@
    blocks, which together still hold every pair.
 5. Large-star and small-star steps turn links into components.
 
-With 24 bands of 6 minima, two sets at a similarity of 0.85 share a bucket with a probability of
-0.99999.
+The bands are as long as the asked similarity allows: two sets that just reach it share a bucket with
+a probability of 0.99998 or more. At 0.85 these are 24 bands of 6 minima, at 0.8 they are 28 of 5.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 from touchline.llm.components import connected_components
 from touchline.llm.storage import stored
 
-BANDS, ROWS = 24, 6
+MINIMA = 144
+# How often a pair that just reaches the threshold may have no bucket in common.
+MISSED = 2e-5
 GROUP_ROWS = 1024
 PIECE_BYTES = 1 << 22
-# How far a signature's estimate may lie below the threshold before a pair is passed over: about
-# five standard deviations of an estimate from 144 minima at a similarity of 0.85.
-MARGIN = 0.15
+# How many standard deviations a signature's estimate may lie below the threshold before a pair is passed over.
+DEVIATIONS = 5
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -42,8 +43,8 @@ _random = np.random.default_rng(20240501)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _POSITIONS = _random.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
-_A = _random.integers(1, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_B = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_A = _random.integers(1, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
+_B = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -111,6 +112,12 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def band_rows(percent: int) -> int:
+    """The most minima a band can have so that pairs of this similarity still meet; at least one."""
+    meets = lambda rows: (1 - (percent / 100) ** rows) ** (MINIMA // rows) <= MISSED
+    return max(filter(meets, range(1, 7)), default=1)
+
+
 def _set_id(shingles: np.ndarray) -> int:
     both = np.array([np.bitwise_xor.reduce(_mix(shingles)) ^ shingles.sum(dtype=np.uint64)], np.uint64)
     return int(_mix(both).astype(np.int64)[0])
@@ -119,9 +126,11 @@ def _set_id(shingles: np.ndarray) -> int:
 _SIGNATURES = "doc_id long, n_shingles long, set_id long, signature binary, bands array<long>"
 
 
-def signatures(docs: DataFrame, words: int = 3) -> DataFrame:
+def signatures(docs: DataFrame, percent: int = 85, words: int = 3) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): size and id of its shingle set, one byte of
     each minimum, and the bucket keys. The last three are null for an empty set."""
+    width = band_rows(percent)
+    n_bands = MINIMA // width
 
     def sign(batches):
         for batch in batches:
@@ -132,8 +141,8 @@ def signatures(docs: DataFrame, words: int = 3) -> DataFrame:
                     rows.append((0, None, None, None))
                     continue
                 m = minima(s)
-                keys = (m.reshape(BANDS, ROWS).astype(np.uint64) * _POSITIONS[:ROWS]).sum(axis=1, dtype=np.uint64)
-                keys = _mix(_mix(keys) + np.arange(BANDS, dtype=np.uint64))
+                keys = (m[: n_bands * width].reshape(n_bands, width).astype(np.uint64) * _POSITIONS[:width]).sum(axis=1, dtype=np.uint64)
+                keys = _mix(_mix(keys) + np.arange(n_bands, dtype=np.uint64))
                 rows.append((len(s), _set_id(s), m.astype(np.uint8).tobytes(), keys.astype(np.int64)))
             n, ids, sigs, bands = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -151,12 +160,13 @@ def _links_in(sets: list[np.ndarray], signature: np.ndarray, block: np.ndarray,
     sizes = np.array([len(s) for s in sets])
     label = np.arange(n)
     two = block.min() != block.max()
+    least = percent / 100 - DEVIATIONS * (percent / 100 * (1 - percent / 100) / MINIMA) ** 0.5
     for i in range(n - 1):
         rest = np.arange(i + 1, n)
         small, large = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
         rest = rest[(label[rest] != label[i]) & (100 * small >= percent * large) & ((block[rest] != block[i]) | (not two))]
         if len(rest):
-            rest = rest[(signature[rest] == signature[i]).mean(axis=1) >= percent / 100 - MARGIN]
+            rest = rest[(signature[rest] == signature[i]).mean(axis=1) >= least]
         if not len(rest):
             continue
         ends = np.cumsum(sizes[rest])
@@ -222,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 3) -> DataF
     document is kept. Texts that are null or hold no word have no shingles and stand alone. Rows
     that repeat a doc_id each get a row; they are one document where their texts are alike. Other
     columns are not read. An empty table gives no rows."""
-    signed = stored(signatures(docs, words), "signatures")
+    signed = stored(signatures(docs, percent, words), "signatures")
     parts = connected_components(links(docs, signed, percent, words)).withColumnRenamed("node", "set_id")
     first = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     labelled = first.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
