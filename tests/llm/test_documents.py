@@ -106,6 +106,17 @@ def test_leaks_with_other_numbers_and_names(spark, docs):
     assert decontamination.without_leaks(docs, benchmark).count() == len(TEXTS)
 
 
+def test_leaks_with_values_of_other_lengths(spark):
+    # Made-up question with values of more words than the original's; the last one is inconsistent.
+    item = "Tom has 12 apples and Anna gives him 12 more apples before they walk 3 km to the big market near the old station"
+    longer = item.replace("12", "1,200").replace("3 km", "2.5 km").replace("Anna", "Mary Jones")
+    rows = [(1, item.replace("12", "1,200")), (2, item.replace("3 km", "2.5 km")), (3, item.replace("Anna", "Mary Jones"))]
+    rows += [(4, "It cost 1,500 then. " + longer), (5, longer.replace("1,200", "1,300", 1))]
+    docs, benchmark = (spark.createDataFrame(r, f"{i} long, text string") for r, i in ((rows, "doc_id"), ([(1, item)], "item_id")))
+    found = decontamination.leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.first_word) for r in found} == {(1, 0), (2, 0), (3, 0), (4, 5)}
+
+
 def test_licences(docs, spark):
     text = "Apache\nLicense, see CC BY-SA 4.0. Licensed under the MIT License."
     r = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()

@@ -1,10 +1,11 @@
 """Documents that hold benchmark questions, also when names and numbers were changed.
 
 A text is read twice: as lower-case words, and as a template in which numbers, units behind them
-and capitalised words are typed placeholders. Windows of five words of either reading are hashed
+and names are typed placeholders. A value is one placeholder however many words it has: "1,200" and
+"2.5" are numbers like "12", and a run of capitalised words is one name. Windows of five words of either reading are hashed
 and joined with the benchmark's. A document leaks an item when it holds at least 80 % of the item's
 windows. A template match must also be consistent: wherever the item repeats a value, the document
-repeats the one that took its place. All of it is DataFrame functions.
+repeats the one that took its place, or a part of that name. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -27,16 +28,32 @@ UNITS = (
     "month months year years percent dollar dollars euro euros cent cents degrees kmh mph w kw kwh v"
 ).split()
 NUMBER, UNIT, NAME = "#", "%", "@"
+# Joins the words of one value until the text is split.
+GLUE = "_"
+# What stands inside a number: a separator between digits, or a space before a group of three.
+IN_NUMBER = (
+    r"(?:[.,:/'’](?=\p{N})(?<=\p{N}.)|[ \u00a0\u2009\u202f](?=\p{N}{3}(?!\p{N}))(?<=(?<!\p{N})\p{N}{1,3}.))"
+)
+CAPITALISED = r"(?=\p{Lu})(?<![\p{L}\p{N}\p{M}])\p{Lu}[\p{L}\p{M}]*"
+# What stands inside a name: white space, a hyphen or an apostrophe, and the full stop of an initial or a title.
+IN_NAME = rf"({CAPITALISED})(?:(?<=(?<![\p{{L}}\p{{N}}\p{{M}}])(?:\p{{Lu}}|Mr|Mrs|Ms|Dr|Prof|St))\.\s*|\s+|[-'’])(?=\p{{Lu}})"
 
 
 def with_readings(df: DataFrame) -> DataFrame:
-    """Add ``literal`` and ``template``: the text's words in both readings, position by position."""
-    plain = F.trim(F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[^\p{L}\p{N}\p{M}]+", " "))
-    typed = F.regexp_replace("_plain", r"\p{N}+", NUMBER)
+    """Add ``literal`` and ``template``, the text's words in both readings, and ``values``: what stands
+    at each position of the template, in lower case, with ``GLUE`` between the words of one value."""
+    text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), GLUE, " ")
+    glued = F.regexp_replace(F.regexp_replace(text, IN_NUMBER, GLUE), IN_NAME, f"$1{GLUE}")
+    plain = F.trim(F.regexp_replace(glued, rf"[^\p{{L}}\p{{N}}\p{{M}}{GLUE}]+", " "))
+    typed = F.regexp_replace("_plain", rf"\p{{N}}+(?:{GLUE}\p{{N}}+)*", NUMBER)
     typed = F.regexp_replace(typed, rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", UNIT)
-    typed = F.regexp_replace(typed, r"\p{Lu}[\p{L}\p{M}]*", NAME)
+    typed = F.regexp_replace(typed, rf"\p{{Lu}}[\p{{L}}\p{{M}}]*(?:{GLUE}\p{{Lu}}[\p{{L}}\p{{M}}]*)*", NAME)
     return df.withColumn("_plain", plain).withColumns(
-        {"literal": F.split(F.lower("_plain"), " "), "template": F.split(typed, " ")}
+        {
+            "literal": F.split(F.translate(F.lower("_plain"), GLUE, " "), " "),
+            "template": F.split(typed, " "),
+            "values": F.split(F.lower("_plain"), " "),
+        }
     ).drop("_plain")
 
 
@@ -49,10 +66,10 @@ def _hashes(words: str, reading: int) -> Column:
 
 def _windows(df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep, reading, at, key`` for every window of both readings."""
-    both = df.select(*keep, F.concat(_hashes("literal", 0), _hashes("template", 1)).alias("keys"))
+    both = df.select(*keep, "literal", F.concat(_hashes("literal", 0), _hashes("template", 1)).alias("keys"))
     # An outer explode: for the other kind Spark adds a filter on the array's size and pushes it to the
     # scan, where it would build the readings again for every single window.
-    sized = both.withColumn("n", (F.size("keys") / 2).cast("int"))
+    sized = both.withColumn("n", F.greatest(F.size("literal") - WINDOW + 1, F.lit(0)))
     rows = sized.select(*keep, "n", F.posexplode_outer("keys").alias("at", "key")).filter("key is not null")
     second = F.col("at") >= F.col("n")
     return rows.select(*keep, second.cast("int").alias("reading"), (F.col("at") - F.when(second, F.col("n")).otherwise(0)).alias("at"), "key")
@@ -88,23 +105,29 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     literal = held.filter("reading = 0").withColumn("consistent", F.lit(True))
     only = held.filter("reading = 1").join(literal, ["doc_id", "text_id", "item_id", "item_text"], "left_anti")
     again = with_readings(texts.join(only, ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id", "item_id", "item_text"]))
-    theirs = items.select("item_id", "item_text", F.col("literal").alias("il"), F.col("template").alias("it"))
+    theirs = items.select("item_id", "item_text", F.col("values").alias("iv"), F.col("template").alias("it"))
     slots = F.filter(
         F.transform(
             F.col("it"),
             lambda t, i: F.struct(
-                t.isin(NUMBER, UNIT, NAME).alias("slot"), F.get("il", i).alias("item"), F.get("literal", i + F.col("shift")).alias("doc"),
+                t.isin(NUMBER, UNIT, NAME).alias("slot"), F.get("iv", i).alias("item"), F.get("values", i + F.col("shift")).alias("doc"), t.alias("kind"),
                 (F.get("template", i + F.col("shift")) == t).alias("same"),
             ),
         ),
         lambda s: s["slot"] & s["same"],
     )
-    pairs = F.array_distinct(F.transform(F.col("slots"), lambda s: F.struct(s["item"].alias("a"), s["doc"].alias("b"))))
-    values = F.array_distinct(F.transform(F.col("slots"), lambda s: s["item"]))
+    # "1,200" and "1200" are one number. A name may come back in part, or have a capitalised word before it.
+    bare = lambda s, side: F.when(s["kind"] == NUMBER, F.translate(s[side], GLUE, "")).otherwise(F.concat(F.lit(GLUE), s[side], F.lit(GLUE)))
+    pairs = F.array_distinct(F.transform("slots", lambda s: F.struct(bare(s, "item").alias("a"), bare(s, "doc").alias("b"), (s["kind"] == NAME).alias("name"))))
+    agree = lambda p, q: (p["a"] != q["a"]) | (p["b"] == q["b"]) | (p["name"] & q["name"] & (p["b"].contains(q["b"]) | q["b"].contains(p["b"])))
+    # The template's position, counted in words.
+    before = F.split(F.array_join(F.slice("values", F.lit(1), F.greatest("shift", F.lit(0))), GLUE), GLUE)
     template = (
         again.join(theirs, ["item_id", "item_text"])
         .withColumn("slots", slots)
-        .withColumn("consistent", F.size(pairs) == F.size(values))
+        .withColumn("pairs", pairs)
+        .withColumn("consistent", F.forall("pairs", lambda p: F.forall("pairs", lambda q: agree(p, q))))
+        .withColumn("shift", F.when(F.col("shift") > 0, F.size(before)).otherwise(0))
         .select(*literal.columns)
     )
     return literal.unionByName(template).filter("consistent").select(
