@@ -117,6 +117,16 @@ def test_leaks_with_values_of_other_lengths(spark):
     assert {(r.doc_id, r.first_word) for r in found} == {(1, 0), (2, 0), (3, 0), (4, 5)}
 
 
+def test_leaks_of_short_items(spark):
+    # Made-up questions that are too short for a window of their own.
+    items = [(1, "What is 17 times 23?"), (2, "Who wrote Hamlet?"), (3, "Calculate 17 + 23."), (4, "Tom Jones"), (5, "?")]
+    rows = [(1, "Exercise: What is 19 times 1,031? Think."), (2, "They asked who wrote hamlet."), (3, "Calculate 5 + 6"), (4, "Tom Jones sang.")]
+    rows += [(5, "The man who met Anna on March 12 2020 is 30 years old."), (6, ""), (7, None)]
+    docs, benchmark = (spark.createDataFrame(r, f"{i} long, text string") for r, i in ((rows, "doc_id"), (items, "item_id")))
+    found = decontamination.leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 2, False), (3, 3, True), (4, 4, False)}
+
+
 def test_licences(docs, spark):
     text = "Apache\nLicense, see CC BY-SA 4.0. Licensed under the MIT License."
     r = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()

@@ -5,7 +5,8 @@ and names are typed placeholders. A value is one placeholder however many words
 "2.5" are numbers like "12", and a run of capitalised words is one name. Windows of five words of either reading are hashed
 and joined with the benchmark's. A document leaks an item when it holds at least 80 % of the item's
 windows. A template match must also be consistent: wherever the item repeats a value, the document
-repeats the one that took its place, or a part of that name. All of it is DataFrame functions.
+repeats the one that took its place, or a part of that name. An item without a usable window, such
+as a question of four words, is looked for as a whole. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -34,9 +35,15 @@ GLUE = "_"
 IN_NUMBER = (
     r"(?:[.,:/'’](?=\p{N})(?<=\p{N}.)|[ \u00a0\u2009\u202f](?=\p{N}{3}(?!\p{N}))(?<=(?<!\p{N})\p{N}{1,3}.))"
 )
-CAPITALISED = r"(?=\p{Lu})(?<![\p{L}\p{N}\p{M}])\p{Lu}[\p{L}\p{M}]*"
+# Words that begin a question or a task; their capital does not make them names.
+OPENING = (
+    "What Which Who Whose Whom When Where Why How Is Are Was Were Do Does Did Can Could If The "
+    "Calculate Compute Find Solve Evaluate Simplify Convert"
+).split()
+CAPITAL = rf"(?!(?:{'|'.join(OPENING)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}"
+CAPITALISED = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}\p{{M}}]){CAPITAL}[\p{{L}}\p{{M}}]*"
 # What stands inside a name: white space, a hyphen or an apostrophe, and the full stop of an initial or a title.
-IN_NAME = rf"({CAPITALISED})(?:(?<=(?<![\p{{L}}\p{{N}}\p{{M}}])(?:\p{{Lu}}|Mr|Mrs|Ms|Dr|Prof|St))\.\s*|\s+|[-'’])(?=\p{{Lu}})"
+IN_NAME = rf"({CAPITALISED})(?:(?<=(?<![\p{{L}}\p{{N}}\p{{M}}])(?:\p{{Lu}}|Mr|Mrs|Ms|Dr|Prof|St))\.\s*|\s+|[-'’])(?={CAPITAL})"
 
 
 def with_readings(df: DataFrame) -> DataFrame:
@@ -47,11 +54,11 @@ def with_readings(df: DataFrame) -> DataFrame:
     plain = F.trim(F.regexp_replace(glued, rf"[^\p{{L}}\p{{N}}\p{{M}}{GLUE}]+", " "))
     typed = F.regexp_replace("_plain", rf"\p{{N}}+(?:{GLUE}\p{{N}}+)*", NUMBER)
     typed = F.regexp_replace(typed, rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", UNIT)
-    typed = F.regexp_replace(typed, rf"\p{{Lu}}[\p{{L}}\p{{M}}]*(?:{GLUE}\p{{Lu}}[\p{{L}}\p{{M}}]*)*", NAME)
+    typed = F.regexp_replace(typed, rf"{CAPITAL}[\p{{L}}\p{{M}}]*(?:{GLUE}\p{{Lu}}[\p{{L}}\p{{M}}]*)*", NAME)
     return df.withColumn("_plain", plain).withColumns(
         {
             "literal": F.split(F.translate(F.lower("_plain"), GLUE, " "), " "),
-            "template": F.split(typed, " "),
+            "template": F.split(F.lower(typed), " "),
             "values": F.split(F.lower("_plain"), " "),
         }
     ).drop("_plain")
@@ -75,23 +82,56 @@ def _windows(df: DataFrame, keep: list[str]) -> DataFrame:
     return rows.select(*keep, second.cast("int").alias("reading"), (F.col("at") - F.when(second, F.col("n")).otherwise(0)).alias("at"), "key")
 
 
+def _whole_items(items: DataFrame, windows: DataFrame) -> DataFrame:
+    """``item_id, item_text, reading, item_at, key, length``: one key for all words of every item that has
+    no window in that reading. A template needs a word of its own and ``OWN_WORDS`` words or numbers,
+    or it would match any sentence with a name in it."""
+    readings = [F.struct(F.lit(i).alias("reading"), F.col(c).alias("words")) for i, c in enumerate(("literal", "template"))]
+    rows = items.select("item_id", "item_text", F.explode(F.array(*readings)).alias("one")).select("item_id", "item_text", "one.*")
+    own = F.size(F.filter("words", lambda w: ~w.isin(NUMBER, UNIT, NAME)))
+    telling = (own > 0) & (F.size(F.filter("words", lambda w: ~w.isin(UNIT, NAME))) >= OWN_WORDS)
+    rows = rows.filter((F.get("words", F.lit(0)) != "") & ((F.col("reading") == 0) | telling))
+    rows = rows.join(windows.select("item_text", "reading").distinct(), ["item_text", "reading"], "left_anti")
+    length = F.size("words")
+    return rows.select("item_id", "item_text", "reading", F.lit(0).alias("item_at"), F.xxhash64("reading", length, "words").alias("key"), length.alias("length"))
+
+
+def _runs(df: DataFrame, keep: list[str], lengths: list[tuple[int, int]]) -> DataFrame:
+    """``keep, reading, at, key`` for every run of words of these lengths, given as (reading, length)."""
+
+    def keys(reading: int, n: int) -> Column:
+        words = ("literal", "template")[reading]
+        key = lambda i: F.xxhash64(F.lit(reading), F.lit(n), F.slice(words, i + 1, F.lit(n)))
+        run = lambda i: F.struct(F.lit(reading).alias("reading"), i.alias("at"), key(i).alias("key"))
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(0))), run)
+
+    rows = df.select(*keep, F.concat(*[keys(*x) for x in lengths]).alias("runs"))
+    return rows.select(*keep, F.explode_outer("runs").alias("run")).select(*keep, "run.*")
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, text_id, item_id, coverage, first_word, changed`` for every benchmark item (``item_id,
     text``) that a document (``doc_id, text``) holds; ``changed`` says that only its template is there.
 
     ``text_id`` hashes the text and tells rows with one doc_id apart; equal rows give one row. Texts
-    that are null or under five words match nothing, in either table. Other columns are not read."""
+    that are null or have no words match nothing, in either table. Other columns are not read."""
     items = with_readings(benchmark.select("item_id", "text").distinct())
     items = items.withColumn("item_text", F.xxhash64("text"))
     own = F.size(F.filter(F.slice("template", F.col("at") + 1, WINDOW), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
     wanted = _windows(items, ["item_id", "item_text", "template"]).filter((F.col("reading") == 0) | (own >= OWN_WORDS))
     wanted = stored(wanted.select("item_id", "item_text", "reading", F.col("at").alias("item_at"), "key"), "benchmark_windows")
+    whole = stored(_whole_items(items, wanted), "whole_items")
+    lengths = sorted(map(tuple, whole.select("reading", "length").distinct().collect()))
+    wanted = wanted.unionByName(whole.drop("length"))
     sizes = wanted.groupBy("item_id", "item_text", "reading").agg(F.count(F.lit(1)).alias("windows"))
     side = wanted.drop("reading")
     side = F.broadcast(side) if side.count() <= BROADCAST_WINDOWS else side
 
     texts = docs.select("doc_id", "text").withColumn("text_id", F.xxhash64(F.col("text").cast("string")))
-    found = _windows(with_readings(texts), ["doc_id", "text_id"]).join(side, "key")
+    keys = _windows(with_readings(texts), ["doc_id", "text_id"])
+    if lengths:
+        keys = keys.unionByName(_runs(with_readings(texts), ["doc_id", "text_id"], lengths))
+    found = keys.join(side, "key")
     held = (
         found.groupBy("doc_id", "text_id", "item_id", "item_text", "reading")
         .agg(F.size(F.collect_set("item_at")).alias("held"), F.mode(F.col("at") - F.col("item_at"), True).alias("shift"))
