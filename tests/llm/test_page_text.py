@@ -12,6 +12,13 @@ def test_keeps_the_article_only():
     assert main_text(SIDE) == "Old & new\nFirst line of it.\nSecond line – end."
 
 
+def test_boxes_inside_an_article_do_not_cut_it():
+    share = '<div class="share"><ul>' + "<li>Send</li>" * 5 + "</ul></div>"
+    related = '<div class="related"><ul>' + '<li><a href="/">Read this too</a></li>' * 10 + "</ul></div>"
+    page = f"<body><article><h1>Two words</h1>{share}<p>{'word ' * 30}</p>{related}<p>The end.</p></article></body>"
+    assert main_text(page) == "\n".join(["Two words", " ".join(["word"] * 30), "The end."])
+
+
 def test_plain_and_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav><a>x</a></nav>") == ""
     assert main_text("<p>a < b and b > c<p>d") == "a < b and b > c\nd"

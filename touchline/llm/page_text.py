@@ -4,6 +4,7 @@ A page is a row of blocks of text with tags between them. The words of a block s
 around it: their tags and the words of their class, id and role have weights, learned as log odds
 from labelled pages. Every tag costs a little. One linear scan finds the contiguous region with
 the highest total; blocks inside it whose words score below zero, such as an advert, are left out.
+Within an article such a block costs no more than a tag, so that no list of links can cut the article.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ VOID = frozenset("hr meta link base col source track embed area param".split())
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BLOCKS_END_P = frozenset("div article section aside nav header footer main ul ol dl table form blockquote pre h1 h2 h3 h4 h5 h6".split())
 TAG_COST, CLEAR, LONGEST_WEIGHT = 0.05, 1.4, 4.0
+# The least weight of a single feature, such as <article> or the class "post", that marks the main text's element.
+MAIN = 3.5
 
 
 def _features(tag: str, rest: str) -> list[str]:
@@ -103,31 +106,35 @@ def learned_weights() -> dict[str, float]:
     return out | {"": 0.5}  # a word says something by itself: text is more often content than not
 
 
-def _inside(state: float | None, features: list[str]) -> float:
-    """The weight of a word inside an element. What is clearly no main text is judged by itself, also
+def _inside(state: tuple[float, bool] | None, features: list[str]) -> tuple[float, bool]:
+    """The weight of a word inside an element, and whether the main text's element is around it. What is clearly no main text is judged by itself, also
     within an article, and nothing inside it counts as main text again but an article of its own."""
     weights = learned_weights()
     own = sum(weights.get(f, 0.0) for f in set(features))
-    around = weights[""] if state is None else state
+    around, within = (weights[""], False) if state is None else state
     if own < -CLEAR or (around < 0 and own < LONGEST_WEIGHT):
         total = min(around, own)
     else:
         total = around + own
-    return max(-LONGEST_WEIGHT, min(LONGEST_WEIGHT, total))
+    within = within or (total > 0 and own > CLEAR and max(weights.get(f, 0.0) for f in features) >= MAIN)
+    return max(-LONGEST_WEIGHT, min(LONGEST_WEIGHT, total)), within
 
 
 def main_text(page: str | None) -> str:
     """The main text of a page, one line per block; empty for null and for pages without content."""
-    found = [(t, learned_weights()[""] if s is None else s, n) for t, s, n in blocks(page or "", _inside)]
+    found = [(t, *(s or (learned_weights()[""], False)), n) for t, s, n in blocks(page or "", _inside)]
     best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (text, weight, tags) in enumerate(found):
+    for i, (text, weight, within, tags) in enumerate(found):
         if total <= 0:
             total, start = 0.0, i
-        # A block that is left out anyway counts once, like a tag: a long advert does not end an article.
-        total += weight * (text.count(" ") + 1 if weight > 0 else 1) - TAG_COST * tags * (i > start)
+        # A block that is left out anyway counts once: a long advert does not end an article.
+        if weight <= 0 and within:
+            total -= TAG_COST
+        else:
+            total += weight * (text.count(" ") + 1 if weight > 0 else 1) - TAG_COST * tags * (i > start)
         if total > best:
             best, region = total, (start, i + 1)
-    return "\n".join(text for text, weight, _ in found[slice(*region)] if weight > 0)
+    return "\n".join(text for text, weight, *_ in found[slice(*region)] if weight > 0)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
