@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
@@ -123,7 +123,12 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(_mix(both).astype(np.int64)[0])
 
 
-_SIGNATURES = "doc_id long, n_shingles long, set_id long, signature binary, bands array<long>"
+_SIGNATURES = "row_id long, doc_id long, n_shingles long, set_id long, signature binary, bands array<long>"
+
+
+def row_id() -> Column:
+    """A hash of doc_id and text, either of which may be null; equal rows share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def signatures(docs: DataFrame, percent: int = 85, words: int = 3) -> DataFrame:
@@ -146,12 +151,12 @@ def signatures(docs: DataFrame, percent: int = 85, words: int = 3) -> DataFrame:
                 rows.append((len(s), _set_id(s), m.astype(np.uint8).tobytes(), keys.astype(np.int64)))
             n, ids, sigs, bands = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.int64()),
+                [batch.column("row_id"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.int64()),
                  pa.array(sigs, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", "signature", "bands"],
+                names=["row_id", "doc_id", "n_shingles", "set_id", "signature", "bands"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, _SIGNATURES)
+    return docs.select(row_id().alias("row_id"), F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, _SIGNATURES)
 
 
 def _links_in(sets: list[np.ndarray], signature: np.ndarray, block: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -194,7 +199,7 @@ def links(docs: DataFrame, signed: DataFrame, percent: int = 85, words: int = 3)
     """``u, v``: set ids whose sets share ``percent`` of their union, enough of them to connect all
     that are similar."""
     nodes = stored(
-        signed.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "signature", "bands")).alias("one"))
+        signed.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("row_id", "signature", "bands")).alias("one"))
         .select("set_id", "one.*"),
         "sets",
     )
@@ -206,17 +211,17 @@ def links(docs: DataFrame, signed: DataFrame, percent: int = 85, words: int = 3)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("hub", "set_id", "block", F.least("block", "other").alias("b1"), F.greatest("block", "other").alias("b2"))
     )
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    wanted = placed.join(nodes.select("set_id", "doc_id", "signature"), "set_id")
-    chosen = texts.join(groups.select("set_id").distinct().join(nodes, "set_id").select("doc_id").distinct(), "doc_id")
-    members = wanted.join(chosen, "doc_id")
+    texts = docs.select(row_id().alias("row_id"), F.col("text").cast("string"))
+    wanted = placed.join(nodes.select("set_id", "row_id", "signature"), "set_id")
+    chosen = texts.join(groups.select("set_id").distinct().join(nodes, "set_id").select("row_id").distinct(), "row_id")
+    members = wanted.join(chosen.dropDuplicates(["row_id"]), "row_id")
 
     def confirm(table: pa.Table) -> pa.Table:
         ids, signature, block, sets = [], [], [], []
         columns = [table.column(c) for c in ("set_id", "signature", "block")] + [table.column("text").cast(pa.binary())]
         for set_id, sig, part, data in zip(*(c.to_pylist() for c in columns)):
             s = shingle_set(data, words)
-            if len(s) and _set_id(s) == set_id:  # another text under the same doc_id is not this node
+            if len(s) and _set_id(s) == set_id:
                 ids.append(set_id), signature.append(np.frombuffer(sig, np.uint8)), block.append(part), sets.append(s)
         found = _links_in(sets, np.array(signature), np.array(block), percent) if len(sets) > 1 else []
         return pa.table({"u": pa.array([ids[i] for i, _ in found], pa.int64()), "v": pa.array([ids[j] for _, j in found], pa.int64())})
@@ -224,23 +229,30 @@ def links(docs: DataFrame, signed: DataFrame, percent: int = 85, words: int = 3)
     return members.groupBy("hub", "b1", "b2").applyInArrow(confirm, "u long, v long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 3) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
+def marked_rows(docs: DataFrame, percent: int = 85, words: int = 3) -> DataFrame:
+    """``row_id, doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
     Two documents are linked when their sets of distinct ``words``-word shingles share at least
     ``percent`` hundredths of their union; a component is named by its smallest doc_id, and that
-    document is kept. Texts that are null or hold no word have no shingles and stand alone. Rows
-    that repeat a doc_id each get a row; they are one document where their texts are alike. Other
-    columns are not read. An empty table gives no rows."""
+    document is kept. A row without a doc_id is kept, and the name null, only if no other in its
+    component has one. Texts that are null or hold no word have no shingles and stand alone. Rows
+    that repeat a doc_id each get a row; one of them is kept where their texts are alike, or all if
+    they are equal. Other columns are not read. An empty table gives no rows."""
     signed = stored(signatures(docs, percent, words), "signatures")
     parts = connected_components(links(docs, signed, percent, words)).withColumnRenamed("node", "set_id")
-    first = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    first = signed.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")).alias("first"))
     labelled = first.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    named = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    of_set = labelled.join(named, "component").select("set_id", "component_id")
-    out = signed.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
+    named = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    of_set = labelled.drop("first").join(named, "component").select("set_id", F.col("first.doc_id").alias("component_id"), F.col("first.row_id").alias("kept_row"))
+    out = signed.select("row_id", "doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
     component = F.coalesce("component_id", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    kept = F.col("row_id") == F.coalesce("kept_row", "row_id")
+    return out.select("row_id", "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 3) -> DataFrame:
+    """``marked_rows`` without the row_id."""
+    return marked_rows(docs, percent, words).drop("row_id")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
