@@ -66,14 +66,18 @@ def apply_expectations(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame,
     return keep_passing(df, rules), metrics
 
 
-def with_fail_guard(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def with_fail_guard(df: DataFrame, rules: Sequence[Rule], within: Column | None = None) -> DataFrame:
     """``df`` that fails when read if a row breaks a ``fail`` rule. The rows are checked where they
-    pass by, so the input is read once; a failed task keeps a written table from being committed."""
+    pass by, so the input is read once; a failed task keeps a written table from being committed.
+
+    With ``within``, only its rows are kept and checked. Spark may run a filter ahead of others, so
+    the scope and the rules share one condition: a row outside can never raise."""
+    guard = F.lit(True)
     for r in rules:
         if r.action == "fail":
             broken = F.raise_error(F.lit(f"expectation {r.name} failed")).cast("boolean")
-            df = df.filter(F.when(r.passes(), F.lit(True)).otherwise(broken))
-    return df
+            guard = F.when(r.passes(), guard).otherwise(broken)
+    return df.filter(guard if within is None else F.when(within, guard).otherwise(F.lit(False)))
 
 
 def require_rows(df: DataFrame, message: str) -> DataFrame:

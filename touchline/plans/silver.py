@@ -148,12 +148,15 @@ def finish_rows(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def silver_candidates(
-    bronze: DataFrame, config: PipelineConfig = PipelineConfig(), with_order: bool = False
+    bronze: DataFrame, config: PipelineConfig = PipelineConfig(), with_order: bool = False, guarded: bool = False
 ) -> DataFrame:
     """Rows of the target competition, newest poll per (player, club, season), zero-filled and
     with rates: the rows every Silver rule is evaluated on. ``with_order`` keeps the poll-order
-    columns, which incremental merges need to compare a stored row with a new one."""
-    rows = flat_elements(bronze).filter(F.col("league_id") == F.lit(config.target_league_id))
+    columns, which incremental merges need to compare a stored row with a new one. ``guarded`` rows
+    fail when read if the target competition holds a row without a player id."""
+    target = F.col("league_id") == F.lit(config.target_league_id)
+    flat = flat_elements(bronze)
+    rows = with_fail_guard(flat, SILVER_RULES, within=target) if guarded else flat.filter(target)
     latest = latest_per_key(rows, SILVER_KEY, ORDER_COLUMNS, FLAT_COLUMNS)
     return finish_rows(latest, tuple(ORDER_COLUMNS) if with_order else ())
 
@@ -174,7 +177,7 @@ def build_silver(bronze: DataFrame, config: PipelineConfig = PipelineConfig()) -
 def checked_silver(bronze: DataFrame, config: PipelineConfig = PipelineConfig()) -> DataFrame:
     """Silver rows as one lazy plan: reading them fails if a ``fail`` rule is broken, and the
     ``drop`` rules are applied. Use :func:`build_silver` when the rule counts are needed too."""
-    return keep_passing(with_fail_guard(silver_candidates(bronze, config), SILVER_RULES), SILVER_RULES)
+    return keep_passing(silver_candidates(bronze, config, guarded=True), SILVER_RULES)
 
 
 def silver_all_leagues_rows(bronze: DataFrame) -> DataFrame:
