@@ -6,8 +6,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import Row
 
 
 class ExpectationFailed(ValueError):
@@ -66,6 +67,20 @@ def apply_expectations(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame,
     return keep_passing(df, rules), metrics
 
 
+def write_checked(df: DataFrame, rules: Sequence[Rule], path: str, metrics_path: str) -> None:
+    """Write the rows of ``df`` that the ``drop`` rules keep to the new folder ``path``, counting every
+    rule on all rows in the same pass. The counts are added to the table at ``metrics_path``, also when
+    a ``fail`` rule is broken; then this raises, and the caller publishes nothing."""
+    seen = Observation()
+    counts = [F.count_if(~r.passes()).alias(r.name) for r in rules]
+    keep_passing(df.observe(seen, F.count(F.lit(1)).alias("_rows"), *counts), rules).write.mode("errorifexists").parquet(path)
+    failed = seen.get
+    metrics = [Row(rule=r.name, action=r.action, passed=failed["_rows"] - failed[r.name], failed=failed[r.name]) for r in rules]
+    table = df.sparkSession.createDataFrame(metrics, "rule string, action string, passed long, failed long")
+    table.withColumn("run_at", F.localtimestamp()).write.mode("append").parquet(metrics_path)
+    check_fail_rules(metrics, rules)
+
+
 def with_fail_guard(df: DataFrame, rules: Sequence[Rule], within: Column | None = None) -> DataFrame:
     """``df`` that fails when read if a row breaks a ``fail`` rule. The rows are checked where they
     pass by, so the input is read once; a failed task keeps a written table from being committed.

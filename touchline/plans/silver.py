@@ -8,6 +8,8 @@ The league filter sits before the deduplication shuffle, so only target rows are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ from touchline.operators.quality import (
     keep_passing,
     violations,
     with_fail_guard,
+    write_checked,
 )
 from touchline.operators.records import explode_records, fill_counters, latest_per_key
-from touchline.sources.tables import read_table
+from touchline.session import fresh_work_dir
+from touchline.sources.tables import read_table, version_path
 
 S = "s"  # alias of one exploded statistics element
 
@@ -132,11 +136,10 @@ SILVER_RULES = [
 ]
 
 
-def flat_elements(bronze: DataFrame, keep_order: bool = True) -> DataFrame:
+def flat_elements(bronze: DataFrame, order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """One cleaned, typed row per non-NULL statistics element, with the poll-order columns."""
     exploded = explode_records(bronze, "statistics", S)
-    extra = [F.col(c) for c in ORDER_COLUMNS] if keep_order else []
-    return exploded.select(*[expr.alias(name) for name, expr in field_specs()], *extra)
+    return exploded.select(*[expr.alias(name) for name, expr in field_specs()], *order)
 
 
 def finish_rows(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -148,17 +151,19 @@ def finish_rows(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def silver_candidates(
-    bronze: DataFrame, config: PipelineConfig = PipelineConfig(), with_order: bool = False, guarded: bool = False
+    bronze: DataFrame, config: PipelineConfig = PipelineConfig(), with_order: bool = False, guarded: bool = False,
+    order: Sequence[str] = ORDER_COLUMNS,
 ) -> DataFrame:
     """Rows of the target competition, newest poll per (player, club, season), zero-filled and
     with rates: the rows every Silver rule is evaluated on. ``with_order`` keeps the poll-order
     columns, which incremental merges need to compare a stored row with a new one. ``guarded`` rows
-    fail when read if the target competition holds a row without a player id."""
+    fail when read if the target competition holds a row without a player id. ``order`` names the
+    Bronze columns that tell which poll is newer."""
     target = F.col("league_id") == F.lit(config.target_league_id)
-    flat = flat_elements(bronze)
+    flat = flat_elements(bronze, order)
     rows = with_fail_guard(flat, SILVER_RULES, within=target) if guarded else flat.filter(target)
-    latest = latest_per_key(rows, SILVER_KEY, ORDER_COLUMNS, FLAT_COLUMNS)
-    return finish_rows(latest, tuple(ORDER_COLUMNS) if with_order else ())
+    latest = latest_per_key(rows, SILVER_KEY, order, FLAT_COLUMNS)
+    return finish_rows(latest, tuple(order) if with_order else ())
 
 
 def all_league_candidates(bronze: DataFrame, with_order: bool = False) -> DataFrame:
@@ -180,6 +185,15 @@ def checked_silver(bronze: DataFrame, config: PipelineConfig = PipelineConfig())
     return keep_passing(silver_candidates(bronze, config, guarded=True), SILVER_RULES)
 
 
+def store_silver(bronze: DataFrame, root: str, config: PipelineConfig = PipelineConfig()) -> str:
+    """Write Silver below ``root`` and return its folder. The rules are counted during the write, and
+    the counts kept in ``<root>/metrics/silver``; if a ``fail`` rule is broken this raises, and the
+    folder must not be published."""
+    path = version_path(f"{root}/silver/players_cleaned")
+    write_checked(silver_candidates(bronze, config), SILVER_RULES, path, f"{root}/metrics/silver")
+    return path
+
+
 def silver_all_leagues_rows(bronze: DataFrame) -> DataFrame:
     """Silver for every competition: NULL player ids are dropped, nothing else is."""
     return all_league_candidates(bronze).filter(F.col("player_id").isNotNull())
@@ -219,8 +233,9 @@ def silver_rule_violations(bronze: DataFrame, config: PipelineConfig = PipelineC
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver table (league 135, newest poll per player, club and season, rules enforced)."""
-    return checked_silver(read_table(spark, tables_dir, "bronze_players"))
+    """Silver table (league 135, newest poll per player, club and season), stored once its rules are
+    counted and hold."""
+    return spark.read.parquet(store_silver(read_table(spark, tables_dir, "bronze_players"), fresh_work_dir(spark, "silver")))
 
 
 def silver_all_leagues(spark: SparkSession, tables_dir: str) -> DataFrame:

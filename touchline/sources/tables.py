@@ -33,9 +33,14 @@ def _sql_text(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def version_path(table_root: str) -> str:
+    """A fresh version folder below ``table_root``."""
+    return f"{table_root.rstrip('/')}/v_{uuid.uuid4().hex}"
+
+
 def write_version(df: DataFrame, table_root: str) -> str:
     """Write ``df`` to a fresh version folder below ``table_root`` and return its path."""
-    path = f"{table_root.rstrip('/')}/v_{uuid.uuid4().hex}"
+    path = version_path(table_root)
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -1,17 +1,19 @@
 """Streaming jobs over Bronze (or landing lines) arriving as Parquet files in a folder.
 
-Each job folds micro-batches into versioned state (see ``streaming.state``), so batch boundaries,
+Each job folds micro-batches into stored state (``streaming.buckets``, ``streaming.state``), so batch boundaries,
 stops and restarts never change the final result, and the stream checkpoint records progress.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.config import PipelineConfig
-from touchline.operators.quality import ExpectationFailed, expectation_metrics
+from touchline.operators.quality import expectation_metrics
 from touchline.operators.records import latest_per_key
 from touchline.operators.sequence import max_before
 from touchline.plans.silver import (
@@ -23,6 +25,7 @@ from touchline.plans.silver import (
     all_league_candidates,
     silver_candidates,
 )
+from touchline.streaming.buckets import read_buckets, run_bucket_stream
 from touchline.streaming.state import read_state, run_fold_stream
 
 
@@ -33,38 +36,33 @@ def _stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_pe
     return reader.parquet(source_dir)
 
 
-def _newest(rows: DataFrame, state: DataFrame | None, keys: list[str]) -> DataFrame:
-    merged = rows if state is None else state.unionByName(rows)
-    return latest_per_key(merged, keys, ORDER_COLUMNS, [c for c in merged.columns if c not in keys + ORDER_COLUMNS])
-
-
-# Silver kept current by upserts -------------------------------------------------------------
+def newest_rows(keys: list[str], order: Sequence[str] = ORDER_COLUMNS):
+    """Merge that keeps the newest row of every key."""
 
+    def merge(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        both = rows if stored is None else stored.unionByName(rows)
+        return latest_per_key(both, keys, order, [c for c in both.columns if c not in [*keys, *order]])
 
-def silver_upsert_fold(config: PipelineConfig):
-    """Fold: newest candidate row per Silver key, including rows that fail the drop rule, so a
-    late-arriving older poll can never resurrect a key whose newest row was dropped."""
+    return merge
 
-    def fold(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = silver_candidates(batch, config, with_order=True)
-        nulls = rows.filter(F.col("player_id").isNull()).limit(1).count()
-        if nulls:
-            raise ExpectationFailed(f"expectation valid_player_id failed in league {config.target_league_id}")
-        return _newest(rows, state, SILVER_KEY)
 
-    return fold
+# Silver kept current by upserts -------------------------------------------------------------
 
 
 def silver_upsert_stream(
     spark: SparkSession, bronze_dir: str, work_dir: str, schema: T.StructType,
     config: PipelineConfig = PipelineConfig(), files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run (or resume) the stream and return stored Silver: newest rows passing the drop rule."""
+    """Run (or resume) the stream and return stored Silver: newest rows passing the drop rule.
+
+    The state also keeps keys whose newest row fails that rule, so a late-arriving older poll can never
+    bring them back. A row of the target league without a player id stops the stream."""
     state_dir, ckpt = f"{work_dir}/state", f"{work_dir}/checkpoint"
-    run_fold_stream(spark, _stream(spark, bronze_dir, schema, files_per_batch), state_dir, ckpt,
-                    silver_upsert_fold(config))
-    state = read_state(spark, state_dir)
-    return state.filter(F.col("minutes_played") > 0).select(*SILVER_COLUMNS)
+    run_bucket_stream(
+        spark, _stream(spark, bronze_dir, schema, files_per_batch), state_dir, ckpt,
+        lambda batch: silver_candidates(batch, config, with_order=True, guarded=True), SILVER_KEY, newest_rows(SILVER_KEY),
+    )
+    return read_buckets(spark, state_dir).filter(F.col("minutes_played") > 0).select(*SILVER_COLUMNS)
 
 
 def rule_counts_stream(
@@ -73,12 +71,11 @@ def rule_counts_stream(
 ) -> DataFrame:
     """Quality-rule counts over the current candidate rows (newest row per key)."""
     state_dir, ckpt = f"{work_dir}/state", f"{work_dir}/checkpoint"
-
-    def fold(state, batch):
-        return _newest(silver_candidates(batch, config, with_order=True), state, SILVER_KEY)
-
-    run_fold_stream(spark, _stream(spark, bronze_dir, schema, files_per_batch), state_dir, ckpt, fold)
-    return expectation_metrics(read_state(spark, state_dir), SILVER_RULES)
+    run_bucket_stream(
+        spark, _stream(spark, bronze_dir, schema, files_per_batch), state_dir, ckpt,
+        lambda batch: silver_candidates(batch, config, with_order=True), SILVER_KEY, newest_rows(SILVER_KEY),
+    )
+    return expectation_metrics(read_buckets(spark, state_dir), SILVER_RULES)
 
 
 def team_totals_stream(
@@ -86,15 +83,12 @@ def team_totals_stream(
 ) -> DataFrame:
     """Club totals per competition and season from each player's newest figures."""
     state_dir, ckpt = f"{work_dir}/state", f"{work_dir}/checkpoint"
-
-    def fold(state, batch):
-        rows = all_league_candidates(batch, with_order=True).select(
-            *ALL_LEAGUES_KEY, "goals_total", "minutes_played", *ORDER_COLUMNS
-        )
-        return _newest(rows, state, ALL_LEAGUES_KEY)
-
-    run_fold_stream(spark, _stream(spark, bronze_dir, schema, files_per_batch), state_dir, ckpt, fold)
-    state = read_state(spark, state_dir).filter(F.col("player_id").isNotNull())
+    columns = [*ALL_LEAGUES_KEY, "goals_total", "minutes_played", *ORDER_COLUMNS]
+    run_bucket_stream(
+        spark, _stream(spark, bronze_dir, schema, files_per_batch), state_dir, ckpt,
+        lambda batch: all_league_candidates(batch, with_order=True).select(*columns), ALL_LEAGUES_KEY, newest_rows(ALL_LEAGUES_KEY),
+    )
+    state = read_buckets(spark, state_dir).filter(F.col("player_id").isNotNull())
     return state.groupBy("team_id", "league_id", "season").agg(
         F.countDistinct("player_id").alias("players"),
         F.sum("goals_total").cast("bigint").alias("goals"),
@@ -107,17 +101,17 @@ def first_seen_stream(
 ) -> DataFrame:
     """Each player's first poll, its smallest source file, and the number of distinct polls."""
     state_dir, ckpt = f"{work_dir}/state", f"{work_dir}/checkpoint"
+    keys = ["player_id", "_run_ts"]
 
-    def fold(state, batch):
-        polls = batch.filter(F.col("player.id").isNotNull()).select(
-            F.col("player.id").alias("player_id"), "_run_ts", "_source_file"
-        )
-        merged = polls if state is None else state.unionByName(polls)
-        return merged.groupBy("player_id", "_run_ts").agg(F.min("_source_file").alias("_source_file"))
+    def polls(batch: DataFrame) -> DataFrame:
+        return batch.filter(F.col("player.id").isNotNull()).select(F.col("player.id").alias("player_id"), "_run_ts", "_source_file")
 
-    run_fold_stream(spark, _stream(spark, bronze_dir, schema, files_per_batch), state_dir, ckpt, fold)
-    state = read_state(spark, state_dir)
-    return state.groupBy("player_id").agg(
+    def merge(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        both = rows if stored is None else stored.unionByName(rows)
+        return both.groupBy(*keys).agg(F.min("_source_file").alias("_source_file"))
+
+    run_bucket_stream(spark, _stream(spark, bronze_dir, schema, files_per_batch), state_dir, ckpt, polls, keys, merge)
+    return read_buckets(spark, state_dir).groupBy("player_id").agg(
         F.min("_run_ts").alias("first_run_ts"),
         F.min_by("_source_file", F.struct("_run_ts", "_source_file")).alias("first_source_file"),
         F.count(F.lit(1)).alias("polls"),

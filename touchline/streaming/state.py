@@ -19,30 +19,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Batch ids whose state version finished writing."""
-    fs, root, jvm = _fs(spark, state_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def committed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Sub-folders of ``root`` named ``<prefix>...`` whose write finished (``_SUCCESS``), in order."""
+    fs, pattern, _ = _fs(spark, f"{root.rstrip('/')}/{prefix}*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    return sorted(f"{root.rstrip('/')}/{st.getPath().getParent().getName()}" for st in found)
 
 
-def committed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Sub-folders of ``root`` named ``<prefix>...`` whose write finished (``_SUCCESS``)."""
-    fs, path, jvm = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(f"{root.rstrip('/')}/{name}")
-    return sorted(out)
+def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
+    """Batch ids whose state version finished writing."""
+    return sorted(int(p.rsplit("=", 1)[1]) for p in committed_folders(spark, state_dir, "batch="))
 
 
 def read_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
@@ -73,8 +59,13 @@ def run_fold_stream(
     fold: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> None:
     """Drain everything available now, folding each micro-batch into the state, then stop."""
+    drain(stream, checkpoint_dir, lambda df, bid: fold_batch(spark, state_dir, df, bid, fold))
+
+
+def drain(stream: DataFrame, checkpoint_dir: str, write_batch: Callable[[DataFrame, int], None]) -> None:
+    """Hand everything available now to ``write_batch(rows, batch_id)``, batch by batch, then stop."""
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: fold_batch(spark, state_dir, df, bid, fold))
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
