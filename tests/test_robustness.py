@@ -27,7 +27,7 @@ def test_every_landed_line_is_accounted_for(spark, tmp_path):
     lines = [GOOD, GOOD + "\t", "", "  ", *REJECTED]
     (landing / "team_1_page_1_20240101_030000.json").write_text("\n".join(lines))
     refresh.ingest_landing(spark, str(landing), bronze, str(tmp_path / "ckpt"))
-    kept = spark.read.parquet(f"{bronze}/batch_*").count()
+    kept = refresh.read_bronze(spark, bronze).count()
     rejected = {r["line"] for r in spark.read.parquet(f"{refresh.quarantine_dir(bronze)}/batch_*").collect()}
     assert kept == 2 and rejected == set(REJECTED)
 

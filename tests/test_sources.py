@@ -59,7 +59,7 @@ def test_responses_reach_bronze_once(spark, sf001, tmp_path):
     landing, bronze, ckpt = str(tmp_path / "landing"), str(tmp_path / "bronze"), str(tmp_path / "ckpt")
     for _ in range(2):
         responses.write_landing_files(lines, landing)
-        refresh.ingest_landing(spark, landing, f"{bronze}/{refresh.INGESTED}", ckpt)
+        refresh.ingest_landing(spark, landing, bronze, ckpt)
     rows = refresh.read_bronze(spark, bronze).select("_source_file", "_run_ts", "player.id", "player.name").collect()
     want = []
     for r in lines.collect():
@@ -74,13 +74,13 @@ def test_ingestion_adds_new_fields_and_never_repeats(spark, tmp_path):
     landing.mkdir()
     rec1 = {"player": {"id": 1, "name": "A", "nationality": "X"}, "statistics": []}
     (landing / "team_1_page_1_20240101_030000.json").write_text(json.dumps(rec1) + "\n\n")
-    bronze, ckpt, loc = str(tmp_path / "bronze"), str(tmp_path / "ckpt"), str(tmp_path / "schema")
-    refresh.ingest_landing(spark, str(landing), f"{bronze}/{refresh.INGESTED}", ckpt, loc)
+    bronze, ckpt = str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    refresh.ingest_landing(spark, str(landing), bronze, ckpt)
     assert refresh.read_bronze(spark, bronze).count() == 1
     rec2 = {"player": {"id": 2, "name": "B", "nationality": "Y", "shirt": {"number": 9}}, "statistics": []}
     (landing / "team_1_page_1_20241101_030000.json").write_text(json.dumps(rec2) + "\n")
-    refresh.ingest_landing(spark, str(landing), f"{bronze}/{refresh.INGESTED}", ckpt, loc)
-    refresh.ingest_landing(spark, str(landing), f"{bronze}/{refresh.INGESTED}", ckpt, loc)
+    refresh.ingest_landing(spark, str(landing), bronze, ckpt)
+    refresh.ingest_landing(spark, str(landing), bronze, ckpt)
     rows = {r["player"]["id"]: r for r in refresh.read_bronze(spark, bronze).collect()}
     assert set(rows) == {1, 2}
     assert rows[2]["player"]["shirt"]["number"] == 9 and rows[1]["player"]["shirt"] is None

@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from touchline.config import PipelineConfig
 from touchline.functions import round_half_up
 from touchline.functions.json import is_blank
-from touchline.operators.quality import ExpectationFailed, apply_expectations, check_fail_rules, expectation_metrics
+from touchline.operators.quality import ExpectationFailed, check_fail_rules, expectation_metrics, write_checked
 from touchline.operators.records import latest_per_key
-from touchline.plans.gold import cohort_rows, publish_gold, published_counts, qualified, ranked_rows, store_metrics
+from touchline.plans.gold import cohort_rows, publish_gold, published_counts, qualified, ranked_rows
 from touchline.plans.silver import (
     FLAT_COLUMNS,
     ORDER_COLUMNS,
@@ -21,47 +21,53 @@ from touchline.plans.silver import (
     finish_rows,
     flat_elements,
     silver_candidates,
+    store_silver,
 )
 from touchline.session import path_exists
 from touchline.sources.bronze import bronze_schema, lines_to_records, parsed, record_schema
-from touchline.sources.schemas import widen_schema
-from touchline.streaming.state import committed_folders
-from touchline.sources.tables import layer_namespaces, point_table, write_version
+from touchline.sources.schemas import load_schema, widen_schema
+from touchline.sources.tables import layer_namespaces, point_table, replace_partition, version_path
+from touchline.streaming.state import committed_folders, drain
 
 LANDING_NAME = r"team_(\d+)_page_(\d+)_(\d{8}_\d{6})\.json$"
 
-# A Bronze folder holds a bulk-loaded part and the part appended by the ingestion stream; the
-# stream's part is read through its commit log, so files of unfinished batches are never seen.
-BASE, INGESTED = "base", "ingested"
+# A Bronze folder holds a bulk-loaded part, the part appended by the ingestion stream, of which only
+# finished batches are read, and the schema of their records.
+BASE, INGESTED, SCHEMA = "base", "ingested", "schema"
 
 
-def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """All Bronze rows: the bulk-loaded part plus every committed ingestion batch. Columns added
-    by schema evolution are kept, and read as NULL in rows written before them."""
-    paths = []
-    if path_exists(spark, f"{bronze_dir}/{BASE}"):
-        paths.append(f"{bronze_dir}/{BASE}")
-    paths += committed_folders(spark, f"{bronze_dir}/{INGESTED}", "batch_")
-    if not paths:
-        return spark.createDataFrame([], bronze_schema())
-    parts = [spark.read.option("mergeSchema", "true").parquet(p) for p in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+def read_bronze(spark: SparkSession, bronze_dir: str, before: int | None = None) -> DataFrame:
+    """All Bronze rows: the bulk-loaded part plus every committed ingestion batch (``before`` a batch id,
+    if given), in one scan with the stored schema. Rows written before a field was known read it as NULL."""
+    paths = [f"{bronze_dir}/{BASE}"] if path_exists(spark, f"{bronze_dir}/{BASE}") else []
+    batches = committed_folders(spark, f"{bronze_dir}/{INGESTED}", "batch_")
+    paths += [p for p in batches if before is None or int(p.rsplit("_", 1)[1]) < before]
+    record = load_schema(spark, f"{bronze_dir}/{SCHEMA}") or record_schema()
+    fields = bronze_schema().fields[len(record_schema().fields) :]
+    schema = T.StructType([*record.fields, *fields])
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def landing_batch_to_bronze(lines: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    """Bronze rows from landing lines (``value``, ``_path``). The landing file name
+def landed_lines(lines: DataFrame) -> DataFrame:
+    """``line, _source_file`` of landing lines (``value, _path``). The landing file name
     (``team_<id>_page_<n>_<yyyyMMdd_HHmmss>.json``) is taken from the file's path, so both flat
     files and one folder per landing file are accepted."""
     name = F.regexp_extract(F.col("_path"), r"(team_\d+_page_\d+_\d{8}_\d{6}\.json)", 1)
-    stamp = F.regexp_extract(name, LANDING_NAME, 3)
-    src = lines.select(
-        F.col("value").alias("line"),
-        name.alias("_source_file"),
-        F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss")).alias("_run_ts"),
-    )
+    return lines.select(F.col("value").alias("line"), name.alias("_source_file"))
+
+
+def lines_of_new_files(lines: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The ``lines`` whose file no row of ``bronze`` names as its ``_source_file``. Only that column of
+    Bronze is read, and only the names that the lines carry too are kept of it."""
+    names = lines.select("_source_file").distinct()
+    known = bronze.select("_source_file").join(names, "_source_file", "left_semi").distinct()
+    return lines.join(known, "_source_file", "left_anti")
+
+
+def landing_batch_to_bronze(lines: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """Bronze rows from landing lines (``line, _source_file``)."""
+    stamp = F.regexp_extract("_source_file", LANDING_NAME, 3)
+    src = lines.withColumn("_run_ts", F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss")))
     recs = lines_to_records(src, "line", schema)
     fields = (schema or record_schema()).fieldNames()
     return recs.select(
@@ -81,23 +87,22 @@ def quarantine_dir(bronze_dir: str) -> str:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """``line, _source_file, _ingested_at`` of the landing lines that are neither blank nor one JSON
     object. With the Bronze rows and the blank lines they add up to all landed lines."""
-    line = F.coalesce(F.col("value"), F.lit(""))
+    line = F.coalesce(F.col("line"), F.lit(""))
     return lines.filter(parsed(line).isNull() & ~is_blank(line)).select(
-        F.col("value").alias("line"), F.col("_path").alias("_source_file"), F.localtimestamp().alias("_ingested_at")
+        "line", "_source_file", F.localtimestamp().alias("_ingested_at")
     )
 
 
 def ingest_landing(
-    spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, schema_location: str | None = None,
-    files_per_batch: int = 10_000,
+    spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, files_per_batch: int = 10_000
 ) -> None:
-    """Append every landing file not yet ingested to Bronze, exactly once, then stop.
+    """Append every landing file that Bronze does not hold yet, exactly once, then stop.
 
-    Each micro-batch infers the schema of its own new files only, adds their new fields to the
-    stored schema (never changing a stored type), parses its lines with it and writes its rows to
-    its own Bronze folder; a replayed batch rewrites that folder, so nothing is lost or doubled.
-    Lines that are no JSON object are kept in a quarantine folder beside Bronze.
-    A rerun with no new files adds nothing; the same content under a new name is ingested again."""
+    A file is new if no Bronze row names it, however that row came there; the same content under a new
+    name is ingested again. Each micro-batch infers the schema of its own new lines only, adds their
+    new fields to the stored schema (never changing a stored type), parses the lines with it and writes
+    its rows to its own Bronze folder; a replayed batch rewrites that folder, so nothing is lost or
+    doubled. Lines that are no JSON object are kept in a quarantine folder beside Bronze."""
     lines = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
@@ -105,22 +110,24 @@ def ingest_landing(
         .load(landing_dir)
         .select("value", F.col("_metadata.file_path").alias("_path"))
     )
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        schema = record_schema()
-        if schema_location:
-            schema = widen_schema(spark, batch, schema_location, seed=record_schema())
-        rejected_lines(batch).write.mode("overwrite").parquet(f"{quarantine_dir(bronze_dir)}/batch_{batch_id:09d}")
-        rows = landing_batch_to_bronze(batch, schema)
-        rows.write.mode("overwrite").parquet(f"{bronze_dir}/batch_{batch_id:09d}")
-
-    query = (
-        lines.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        new = lines_of_new_files(landed_lines(batch), read_bronze(spark, bronze_dir, before=batch_id))
+        schema = widen_schema(spark, new, f"{bronze_dir}/{SCHEMA}", seed=record_schema(), col="line")
+        rejected_lines(new).write.mode("overwrite").parquet(f"{quarantine_dir(bronze_dir)}/batch_{batch_id:09d}")
+        landing_batch_to_bronze(new, schema).write.mode("overwrite").parquet(
+            f"{bronze_dir}/{INGESTED}/batch_{batch_id:09d}"
+        )
+
+    drain(lines, checkpoint_dir, write_batch)
+
+
+def ingested_bronze(spark: SparkSession, landing_dir: str, bronze_dir: str, root: str) -> DataFrame:
+    """Bronze after all new landing files are in. The stream's progress is kept below ``root``."""
+    ingest_landing(spark, landing_dir, bronze_dir, f"{root}/checkpoints/bronze")
+    return read_bronze(spark, bronze_dir)
+
+
+SILVER_COMMENT = "Silver: newest poll of each player, club and season in the target league, after all rules."
 
 
 def daily_refresh(
@@ -129,22 +136,30 @@ def daily_refresh(
     """Namespaces, then ingest new landing files, then rebuild Silver, then refresh the reports;
     each step runs only when the previous one succeeded. One row per published table."""
     layer_namespaces(spark, config.env, root)
-    ingest_landing(
-        spark, landing_dir, f"{bronze_dir}/{INGESTED}", f"{root}/checkpoints/bronze", f"{root}/schemas/landing"
-    )
-    bronze = read_bronze(spark, bronze_dir)
-    rows, metrics = apply_expectations(silver_candidates(bronze, config), SILVER_RULES)
-    store_metrics(spark, spark.createDataFrame(metrics), f"{root}/metrics/silver")
-    silver_name = f"silver_{config.env}.players_cleaned"
-    silver_path = write_version(rows, f"{root}/silver/players_cleaned")
-    point_table(spark, silver_name, silver_path, "Silver: newest poll of each player, club and season in the target league, after all rules.")
-    silver = spark.read.parquet(silver_path)
-    paths = publish_gold(spark, silver, root, config)
+    bronze = ingested_bronze(spark, landing_dir, bronze_dir, root)
+    silver_path = store_silver(bronze, root, config)
+    point_table(spark, f"silver_{config.env}.players_cleaned", silver_path, SILVER_COMMENT)
+    paths = publish_gold(spark, spark.read.parquet(silver_path), root, config)
     counts = published_counts(spark, {"players_cleaned": silver_path, **paths})
     bronze_count = spark.createDataFrame([("bronze", bronze.count())], "table_name string, row_count bigint")
     return bronze_count.unionByName(counts)
 
 
+def season_backfill(
+    spark: SparkSession, table: str, landing_dir: str, bronze_dir: str, root: str, season: int, config: PipelineConfig = PipelineConfig()
+) -> DataFrame:
+    """Ingest new landing files, then rebuild one ``season`` of the stored Silver ``table``, which is
+    partitioned by season, and return the table. The season's rows are written aside and their rules
+    counted; only if these hold is its partition replaced. Files of other seasons stay as they are,
+    also where new files hold newer figures for them."""
+    bronze = ingested_bronze(spark, landing_dir, bronze_dir, root)
+    rows = silver_candidates(bronze, config).filter(F.col("season") == season)
+    path = version_path(f"{root}/silver/season_{season}")
+    write_checked(rows, SILVER_RULES, path, f"{root}/metrics/silver")
+    replace_partition(spark, table, spark.read.schema(rows.schema).parquet(path), "season", season)
+    return spark.table(table).select(*SILVER_COLUMNS)
+
+
 # Incremental Silver merge -------------------------------------------------------------------
 
 

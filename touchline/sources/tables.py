@@ -62,6 +62,20 @@ def materialize_table(spark: SparkSession, df: DataFrame, name: str, comment: st
     return path
 
 
+def create_partitioned(spark: SparkSession, df: DataFrame, name: str, column: str, path: str) -> None:
+    """Store ``df`` at ``path`` as the new table ``name``, with one folder per value of ``column``."""
+    df.write.partitionBy(column).option("path", path).saveAsTable(name)
+
+
+def replace_partition(spark: SparkSession, name: str, rows: DataFrame, column: str, value: int) -> None:
+    """Make ``rows``, which all have ``value`` in ``column``, the whole partition of table ``name``. It is
+    emptied if there are none. Other partitions are neither read nor written."""
+    others = [f"`{c}`" for c in spark.table(name).columns if c != column]
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {int(value)}) SELECT {', '.join(others)} FROM {{rows}}", rows=rows
+    )
+
+
 def publish_together(
     spark: SparkSession,
     results: Mapping[str, tuple[DataFrame, str]],
