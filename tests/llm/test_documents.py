@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from touchline.llm import decontamination, language, licenses, near_duplicates, packing, sharding, token_files
+from touchline.llm import decontamination, language, license_rules, licenses, near_duplicates, packing, sharding, token_files
 from touchline.llm.tokens import WordEncoder, tokenizer_text
 
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -127,6 +127,14 @@ def test_leaks_of_short_items(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 2, False), (3, 3, True), (4, 4, False)}
 
 
+def test_leaks_of_items_full_of_values(spark):
+    # Made-up question: most of its windows hold little but values, so its last words alone must not count.
+    item = "Ann, Bob and Carl paid 3, 4 and 5 euros. How much in total?"
+    rows = [(1, "Add shipping and 9 dollars. How much in total do we owe?"), (2, "Max, Tom and Eva paid 7, 8 and 9 euros. How much in total?")]
+    docs, benchmark = (spark.createDataFrame(r, f"{i} long, text string") for r, i in ((rows, "doc_id"), ([(1, item)], "item_id")))
+    assert [(r.doc_id, r.changed) for r in decontamination.leaks(docs, benchmark).collect()] == [(2, True)]
+
+
 def test_licences(docs, spark):
     text = "Apache\nLicense, see CC BY-SA 4.0. Licensed under the MIT License."
     r = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
@@ -136,6 +144,24 @@ def test_licences(docs, spark):
     assert {x.n_base for x in licenses.scan_licenses(docs).collect()} == {0}
 
 
+@pytest.mark.parametrize("text, label", [
+    ("licensed under the gnu lesser\ngeneral public license", "lgpl"), ("released into the public\n domain", "public-domain"),
+    ("all\trights\nreserved", "proprietary"), ("creative commons attribution non-commercial 4.0", "cc-by-nc"),
+    ("permission is hereby granted, free\nof charge, to any person obtaining a copy of this software", "mit"),
+    ("redistribution and use in source and binary\nforms, with or without modification", "bsd"),
+])
+def test_licences_across_line_ends_and_by_their_texts(text, label):
+    assert [d[2] for d in licenses.detections(text)] == [label]
+
+
+def test_keywords_are_single_words_that_their_names_need():
+    for label, keyword, pattern in license_rules.NAMES + license_rules.TEXTS:
+        assert keyword.split() == [keyword]
+        # Without the optional parts of the pattern, the keyword must still be in each alternative.
+        plain = re.sub(r"\(\?:[^()]*\)\?", "", pattern.replace("licen[sc]e", "license").replace("-?", ""))
+        assert all(keyword in option for option in (plain.split("|") if "(" not in plain else [plain])), (label, keyword)
+
+
 def test_language_of_held_out_documents(spark, sf01, docs):
     table = spark.read.parquet(f"{sf01}/documents.parquet")
     known = {r.doc_id: r.lang for r in table.collect()}

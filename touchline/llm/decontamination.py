@@ -4,9 +4,10 @@ A text is read twice: as lower-case words, and as a template in which numbers, u
 and names are typed placeholders. A value is one placeholder however many words it has: "1,200" and
 "2.5" are numbers like "12", and a run of capitalised words is one name. Windows of five words of either reading are hashed
 and joined with the benchmark's. A document leaks an item when it holds at least 80 % of the item's
-windows. A template match must also be consistent: wherever the item repeats a value, the document
-repeats the one that took its place, or a part of that name. An item without a usable window, such
-as a question of four words, is looked for as a whole. All of it is DataFrame functions.
+windows; those of a template must also cover 80 % of its words, as windows made of values alone do
+not count. A template match must also be consistent: wherever the item repeats a value, the document
+repeats the one that took its place, or a part of that name. An item without enough usable windows,
+such as a question of four words or a list of values, is looked for as a whole. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -82,9 +83,14 @@ def _windows(df: DataFrame, keep: list[str]) -> DataFrame:
     return rows.select(*keep, second.cast("int").alias("reading"), (F.col("at") - F.when(second, F.col("n")).otherwise(0)).alias("at"), "key")
 
 
+def _covered(places: str) -> Column:
+    """How many words the windows at these places cover."""
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + WINDOW - 1)))))
+
+
 def _whole_items(items: DataFrame, windows: DataFrame) -> DataFrame:
     """``item_id, item_text, reading, item_at, key, length``: one key for all words of every item that has
-    no window in that reading. A template needs a word of its own and ``OWN_WORDS`` words or numbers,
+    no row in ``windows`` for that reading. A template needs a word of its own and ``OWN_WORDS`` words or numbers,
     or it would match any sentence with a name in it."""
     readings = [F.struct(F.lit(i).alias("reading"), F.col(c).alias("words")) for i, c in enumerate(("literal", "template"))]
     rows = items.select("item_id", "item_text", F.explode(F.array(*readings)).alias("one")).select("item_id", "item_text", "one.*")
@@ -119,12 +125,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.withColumn("item_text", F.xxhash64("text"))
     own = F.size(F.filter(F.slice("template", F.col("at") + 1, WINDOW), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
     wanted = _windows(items, ["item_id", "item_text", "template"]).filter((F.col("reading") == 0) | (own >= OWN_WORDS))
-    wanted = stored(wanted.select("item_id", "item_text", "reading", F.col("at").alias("item_at"), "key"), "benchmark_windows")
-    whole = stored(_whole_items(items, wanted), "whole_items")
+    words = F.when(F.col("reading") == 1, F.size("template")).alias("words")
+    wanted = stored(wanted.select("item_id", "item_text", "reading", F.col("at").alias("item_at"), "key", words), "benchmark_windows")
+    item = ["item_id", "item_text", "reading"]
+    enough = wanted.groupBy(*item, "words").agg(F.collect_set("item_at").alias("places"))
+    enough = enough.filter(F.col("words").isNull() | (_covered("places") >= COVERAGE * F.col("words"))).select(*item)
+    wanted = wanted.join(enough, item, "left_semi")
+    whole = stored(_whole_items(items, enough), "whole_items")
     lengths = sorted(map(tuple, whole.select("reading", "length").distinct().collect()))
-    wanted = wanted.unionByName(whole.drop("length"))
-    sizes = wanted.groupBy("item_id", "item_text", "reading").agg(F.count(F.lit(1)).alias("windows"))
-    side = wanted.drop("reading")
+    wanted = wanted.unionByName(whole.drop("length"), allowMissingColumns=True)
+    sizes = wanted.groupBy(*item).agg(F.count(F.lit(1)).alias("windows"), F.max("words").alias("words"))
+    side = wanted.drop("reading", "words")
     side = F.broadcast(side) if side.count() <= BROADCAST_WINDOWS else side
 
     texts = docs.select("doc_id", "text").withColumn("text_id", F.xxhash64(F.col("text").cast("string")))
@@ -134,10 +145,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = keys.join(side, "key")
     held = (
         found.groupBy("doc_id", "text_id", "item_id", "item_text", "reading")
-        .agg(F.size(F.collect_set("item_at")).alias("held"), F.mode(F.col("at") - F.col("item_at"), True).alias("shift"))
+        .agg(F.collect_set("item_at").alias("places"), F.mode(F.col("at") - F.col("item_at"), True).alias("shift"))
         .join(sizes, ["item_id", "item_text", "reading"])
-        .withColumn("coverage", F.col("held") / F.col("windows"))
+        .withColumn("coverage", F.size("places") / F.col("windows"))
         .filter(F.col("coverage") >= COVERAGE)
+        .filter(F.col("words").isNull() | (_covered("places") >= COVERAGE * F.col("words")))
     )
     # Stored, so that Spark knows its size when it joins it with the documents again.
     held = stored(held.select("doc_id", "text_id", "item_id", "item_text", "reading", "coverage", "shift"), "leak_candidates")
