@@ -31,7 +31,7 @@ def training_examples(conversations: DataFrame) -> DataFrame:
     ``context`` ends where the reply starts; ``reply`` is the trainable text, escaped, and null in an
     example that only closes a conversation. Null texts and roles are empty. Turns with equal
     numbers are ordered by role and text; repeated rows are turns of their own; rows without a
-    conv_id are one conversation. A conversation has to fit into a row."""
+    conv_id are one conversation. A conversation has to fit into a row, with each context in turn."""
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     talks = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     head = lambda t: F.concat(F.lit(TURN), escape(t["role"]), F.lit(TEXT))
@@ -39,12 +39,16 @@ def training_examples(conversations: DataFrame) -> DataFrame:
         head(t).alias("head"), escape(t["text"]).alias("body"), (t["role"] == "assistant").alias("trained")))
     talks = talks.select("conv_id", parts.alias("parts"))
     talks = talks.withColumn("whole", F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(END))))
-    before = lambda i: F.array_join(F.slice("whole", 1, i), "")
-    examples = F.transform("parts", lambda p, i: F.when(
-        p["trained"], F.struct(i.alias("example"), F.concat(before(i), p["head"]).alias("context"), p["body"].alias("reply"))
-    ).when(i == F.size("parts") - 1, F.struct(i.alias("example"), before(i + 1).alias("context"), F.lit(None).cast("string").alias("reply"))))
-    rows = talks.select("conv_id", F.explode_outer(examples).alias("x")).filter("x is not null")
-    return rows.select("conv_id", "x.*")
+    # One row per turn first, so that a task holds one context at a time, not all of a conversation.
+    turns = talks.select("conv_id", "whole", F.posexplode("parts").alias("example", "p"))
+    before = lambda i: F.array_join(F.slice("whole", F.lit(1), i), "")
+    trained = F.col("p.trained")
+    return turns.filter(trained | (F.col("example") == F.size("whole") - 1)).select(
+        "conv_id",
+        "example",
+        F.when(trained, F.concat(before(F.col("example")), "p.head")).otherwise(before(F.col("example") + 1)).alias("context"),
+        F.when(trained, F.col("p.body")).alias("reply"),
+    )
 
 
 def example_digests(examples: DataFrame) -> DataFrame:

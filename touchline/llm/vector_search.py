@@ -1,11 +1,11 @@
 """Exact top-k inner products from an impact-ordered index.
 
-Vectors are integers. A block's postings are stored in segments of falling impact: the first holds
-what remains of every component after dropping its low bits, the next ones the bits dropped. A
-search adds up scores segment by segment. After each one, the norm of what is left bounds every
-score from both sides, and a vector whose upper bound lies below the k-th best lower bound cannot
-be a member. The search stops when that leaves few vectors, or no segment, and scores those
-exactly. Queries and vectors meet in blocks of bounded size.
+Vectors are integers. A component other than 0 is a posting, whose impact is its size. A block's
+postings are stored in segments of equal quantised impact, and within these by component. A search
+adds up scores segment by segment, from the greatest impact down. After each one, the norm of what
+is left bounds every score from both sides, and a vector whose upper bound lies below the k-th best
+lower bound cannot be a member. Once that leaves few vectors, these are scored exactly and the
+segments of less impact are never read. Queries and vectors meet in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -18,35 +18,48 @@ from pyspark.sql import functions as F
 from touchline.llm.storage import stored
 
 VECTOR_BLOCK, QUERY_BLOCK, QUERIES_AT_ONCE = 8192, 4096, 256
-SHIFTS = (3, 1, 0)
+IMPACTS = 16
 FEW = 0.05
 
 
-def impact_segments(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """``(segment, norm of what the later segments hold)``, by falling impact; segments add up to the vectors."""
-    out, rest = [], vectors
-    for shift in SHIFTS:
-        # The middle of the values that share their high bits, so that the rest is small.
-        part = ((rest >> shift) << shift) + (1 << shift >> 1)
-        rest = rest - part
-        out.append((part.astype(np.float64).T.copy(), np.sqrt((rest.astype(np.float64) ** 2).sum(axis=1))))
+def posting_segments(vectors: np.ndarray) -> list[tuple[list, np.ndarray]]:
+    """``(postings, norm of what the later segments hold)`` by falling impact; postings are
+    ``(component, numbers of the vectors, their values)``."""
+    size, values = np.abs(vectors), vectors.astype(np.float64)
+    impact = size * IMPACTS // (size.max(initial=0) + 1)
+    rounding, out = 1e-12 * np.sqrt((values**2).sum(axis=1)), []
+    for level in range(IMPACTS - 1, -1, -1):
+        component, vector = np.nonzero((impact == level).T & (size > 0).T)
+        if len(vector):
+            ends = np.searchsorted(component, np.arange(vectors.shape[1] + 1))
+            lists = [(c, vector[i:j]) for c, (i, j) in enumerate(zip(ends, ends[1:])) if i < j]
+            left = np.sqrt((np.where(impact < level, values, 0) ** 2).sum(axis=1))
+            out.append(([(c, v, values[v, c]) for c, v in lists], left + rounding))
     return out
 
 
-def _top(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, segments: list, k: int):
-    """``(query number, vec_id, score)`` of the k best per query, and of more where bounds are equal."""
-    q = queries.astype(np.float64)
-    norm, score = np.sqrt((q * q).sum(axis=1))[:, None], np.zeros((len(q), len(ids)))
-    score[own[:, None] == ids[None, :]] = -np.inf
-    for segment, left in segments:
-        score += q @ segment
-        slack = norm * left[None, :] * (1 + 1e-9) + 1e-6
-        low = score - slack
-        cut = np.partition(low, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(q), -np.inf)
-        possible = (score + slack >= cut[:, None]) & (score > -np.inf)
-        if possible.mean() <= FEW:
+def possible_members(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, segments: list, k: int) -> tuple[np.ndarray, int]:
+    """Which vectors (rows) may be among the ``k`` best of which queries (columns), and how many
+    segments it took to tell. No vector is a member for a query of its own id."""
+    q = queries.T.astype(np.float64)
+    norm, score = np.sqrt((q * q).sum(axis=0)), np.zeros((len(ids), len(own)))
+    score[ids[:, None] == own[None, :]] = -np.inf
+    possible, read = score > -np.inf, 0
+    for postings, left in segments:
+        if k >= len(ids) or possible.mean() <= FEW:
             break
-    for i, row in enumerate(possible):
+        for component, vectors, values in postings:
+            score[vectors] += values[:, None] * q[component]
+        slack = left[:, None] * norm + 1e-6
+        cut = np.partition(score - slack, -k, axis=0)[-k]
+        possible, read = (score + slack >= cut) & (score > -np.inf), read + 1
+    return possible, read
+
+
+def _top(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, segments: list, k: int):
+    """``(query number, vec_id, score)`` of the k best per query."""
+    possible, _ = possible_members(queries, own, ids, segments, k)
+    for i, row in enumerate(possible.T):
         members = np.flatnonzero(row)
         exact = vectors[members] @ queries[i]
         best = np.lexsort((ids[members], -exact))[:k]
@@ -78,7 +91,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         if len(left) and len(right):
             width = max(len(v) for t in (left, right) for v in t.column("vector").to_pylist())
             q, v = _matrix(left.column("vector"), width), _matrix(right.column("vector"), width)
-            asking, ids, segments = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy(), impact_segments(v)
+            asking, ids, segments = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy(), posting_segments(v)
             for at in range(0, len(q), QUERIES_AT_ONCE):
                 own = asking[at : at + QUERIES_AT_ONCE]
                 found += [(int(own[i]), vec, s) for i, vec, s in _top(q[at : at + QUERIES_AT_ONCE], own, v, ids, segments, k)]
