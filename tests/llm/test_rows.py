@@ -48,7 +48,7 @@ def test_segments_of_little_impact_are_skipped():
     vectors[np.arange(2000), rng.integers(0, 32, 2000)] = rng.integers(500, 1000, 2000)
     segments = posting_segments(vectors)
     held = np.zeros_like(vectors)
-    for postings, _ in segments:
+    for postings, *_ in segments:
         for component, rows, values in postings:
             held[rows, component] += values.astype(int)
     assert (held == vectors).all()

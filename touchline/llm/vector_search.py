@@ -19,40 +19,49 @@ from touchline.llm.storage import stored
 
 VECTOR_BLOCK, QUERY_BLOCK, QUERIES_AT_ONCE = 8192, 4096, 256
 IMPACTS = 16
-FEW = 0.05
+# Exact scores of this share of the vectors cost less than reading another segment.
+FEW = 0.15
 
 
-def posting_segments(vectors: np.ndarray) -> list[tuple[list, np.ndarray]]:
-    """``(postings, norm of what the later segments hold)`` by falling impact; postings are
-    ``(component, numbers of the vectors, their values)``."""
-    size, values = np.abs(vectors), vectors.astype(np.float64)
+def posting_segments(vectors: np.ndarray) -> list[tuple[list, np.ndarray, bool]]:
+    """``(postings, norm of what the later segments hold, whether that tells members apart)`` by falling
+    impact; postings are ``(component, numbers of the vectors, their values)``.
+
+    Scores of unrelated vectors spread by about 1 / sqrt(width) of their norms' product. Bounds wider
+    than that rule out next to nothing."""
+    size, values, width = np.abs(vectors), vectors.astype(np.float64), vectors.shape[1]
     impact = size * IMPACTS // (size.max(initial=0) + 1)
-    rounding, out = 1e-12 * np.sqrt((values**2).sum(axis=1)), []
+    norm, out = np.sqrt((values**2).sum(axis=1)), []
+    # Scores are added up in 32 bits.
+    rounding = (width + 4) * np.finfo(np.float32).eps * norm
     for level in range(IMPACTS - 1, -1, -1):
         component, vector = np.nonzero((impact == level).T & (size > 0).T)
         if len(vector):
-            ends = np.searchsorted(component, np.arange(vectors.shape[1] + 1))
+            ends = np.searchsorted(component, np.arange(width + 1))
             lists = [(c, vector[i:j]) for c, (i, j) in enumerate(zip(ends, ends[1:])) if i < j]
             left = np.sqrt((np.where(impact < level, values, 0) ** 2).sum(axis=1))
-            out.append(([(c, v, values[v, c]) for c, v in lists], left + rounding))
+            postings = [(c, v, values[v, c].astype(np.float32)) for c, v in lists]
+            out.append((postings, left + rounding, bool(left.mean() * np.sqrt(width) <= norm.mean())))
     return out
 
 
 def possible_members(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, segments: list, k: int) -> tuple[np.ndarray, int]:
     """Which vectors (rows) may be among the ``k`` best of which queries (columns), and how many
     segments it took to tell. No vector is a member for a query of its own id."""
-    q = queries.T.astype(np.float64)
-    norm, score = np.sqrt((q * q).sum(axis=0)), np.zeros((len(ids), len(own)))
+    q, norm = queries.T.astype(np.float32), np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
+    score = np.zeros((len(ids), len(own)), np.float32)
     score[ids[:, None] == own[None, :]] = -np.inf
     possible, read = score > -np.inf, 0
-    for postings, left in segments:
+    for postings, left, telling in segments:
         if k >= len(ids) or possible.mean() <= FEW:
             break
         for component, vectors, values in postings:
             score[vectors] += values[:, None] * q[component]
-        slack = left[:, None] * norm + 1e-6
-        cut = np.partition(score - slack, -k, axis=0)[-k]
-        possible, read = (score + slack >= cut) & (score > -np.inf), read + 1
+        read += 1
+        if telling:
+            slack = left[:, None] * norm + 1e-6
+            cut = np.partition(score - slack, -k, axis=0)[-k]
+            possible = (score + slack >= cut) & (score > -np.inf)
     return possible, read
 
 
