@@ -1,3 +1,5 @@
+import pytest
+
 from touchline.llm.page_text import extract_pages, main_text
 
 # Made-up pages in layouts that the labelled ones do not have.
@@ -19,6 +21,38 @@ def test_boxes_inside_an_article_do_not_cut_it():
     assert main_text(page) == "\n".join(["Two words", " ".join(["word"] * 30), "The end."])
 
 
+ARTICLE = "<h1>A day out</h1><p>We left the house at seven and took the early train.</p>{}<p>In the evening we came home by bus.</p>"
+TEXT = "A day out\nWe left the house at seven and took the early train.\nIn the evening we came home by bus."
+
+
+@pytest.mark.parametrize("box", [
+    '<div class="advertisement"><p>Fresh bread every day at your baker.</p></div>',
+    '<div class="adsbygoogle">Fresh bread every day at your baker.</div>',
+    '<div style="color:red; display: none">Only a program reads this line of text.</div>',
+    '<p hidden>Only a program reads this line of text.</p>',
+])
+def test_boxes_that_are_no_text_of_the_article(box):
+    assert main_text(f"<body><article>{ARTICLE.format(box)}</article></body>") == TEXT
+
+
+@pytest.mark.parametrize("after", [
+    '<ol class="comment-list"><li><p>I took the same train and found it very slow.</p></li><li><p>So did I, never again.</p></li></ol>',
+    '<div id="respond"><h3>Say something</h3><p>Fields with a star have to be filled in.</p></div>',
+])
+def test_comments_behind_the_article(after):
+    assert main_text(f"<body><article>{ARTICLE.format('')}</article>{after}</body>") == TEXT
+
+
+def test_menu_and_copyright_in_plain_elements():
+    menu = '<div><a href="/">Start</a> <a href="/t">All our trips</a> <a href="/p">Pictures</a></div>'
+    assert main_text(f"<body>{menu}<div>{ARTICLE.format('')}</div><div>© 2020 The travellers</div></body>") == TEXT
+
+
+def test_links_within_an_article_stay():
+    linked = '<p><a href="/x">The timetable of the early train</a></p>'
+    assert "The timetable of the early train" in main_text(f"<article>{ARTICLE.format(linked)}</article>")
+
+
 def test_plain_and_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav><a>x</a></nav>") == ""
     assert main_text("<p>a < b and b > c<p>d") == "a < b and b > c\nd"

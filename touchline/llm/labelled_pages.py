@@ -32,4 +32,15 @@ PAGES = [
     <figure><figcaption>The pear tree in spring</figcaption></figure><h3>The second garden</h3><p>It is small, and all its beds are round.</p>
     <h4>When to go</h4><ol><li>In May for the flowers.</li><li>In September for the pears.</li></ol></section><div><div>The third is closed.</div></div></article>
     <div class="author bio"><p>Writes about plants.</p></div><div class="tags meta"><a href="/t">garden</a></div></div></body>""",
+    """<body class="single"><div id="masthead"><ul class="menu"><li class="menu-item"><a href="/">Start</a></li><li class="menu-item"><a href="/w">Walks</a></li></ul></div>
+    <div class="advertisement"><p>Strong boots for every weather, now in all sizes.</p></div><article class="post hentry" data-main><h1>Over the pass</h1>
+    <p>The path starts at the mill and climbs through the wood for an hour.</p><ul class="list"><li>Take water with you.</li><li>Start before noon.</li></ul>
+    <p>From the top you see both valleys, and on clear days the sea.</p></article><div class="adsbygoogle">Cheap rooms near the pass, book them today.</div>
+    <ol class="comment-list commentlist"><li class="comment"><p>We went there in June and it was lovely, but rather steep.</p></li><li class="comment"><p>Is the inn at the top still open in winter?</p></li></ol>
+    <div id="respond" class="comment-respond"><h3>Leave a reply</h3><p>Your address will not be shown to anyone.</p></div>
+    <div style="display:none"><p>This text is for machines, and no visitor of the page sees it.</p></div><div id="colophon">&copy; The walkers, all rights reserved.</div></body>""",
+    """<body><div><a href="/">Home</a> <a href="/n">News from the club</a> <a href="/c">Contact us</a></div><div data-main><h1>The club has a new boat</h1>
+    <div>It is nine metres long and was built by the members over two winters.</div><div>Everyone may sail it after a short course with the skipper.</div></div>
+    <div><a href="/o">Older news from last year</a> | <a href="/m">Become a member</a></div><div class="thread discussion responses"><ul><li>What a fine boat, see you on the water.</li></ul></div>
+    <div class="outbrain taboola sponsor"><ul><li><a href="/z">One trick that every sailor should know</a></li></ul></div><div>Copyright of the club, all rights reserved.</div></body>""",
 ]

@@ -5,6 +5,7 @@ around it: their tags and the words of their class, id and role have weights, le
 from labelled pages. Every tag costs a little. One linear scan finds the contiguous region with
 the highest total; blocks inside it whose words score below zero, such as an advert, are left out.
 Within an article such a block costs no more than a tag, so that no list of links can cut the article.
+Outside of one, text that is mostly links or states a copyright scores less too, whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ TOKEN = re.compile(
     rf"""|<(/?)([a-z][a-z0-9:-]*)({_REST}|[^>]*>)|<[!?/][^>]*>|([^<]+|<)""",
     re.IGNORECASE | re.DOTALL,
 )
-NAMED = re.compile(r"""\b(class|id|role|hidden|data-main)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+NAMED = re.compile(r"""\b(class|id|role|style|hidden|data-main)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+COPYRIGHT = re.compile(r"©|\bcopyright\b|\ball rights reserved\b", re.IGNORECASE)
 PART = re.compile(r"[A-Z]?[a-z]+")
 INLINE = frozenset("b i u s em strong span small big sub sup code kbd abbr cite q mark font tt var samp time del ins label bdi bdo wbr img input br".split())
 VOID = frozenset("hr meta link base col source track embed area param".split())
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BLOCKS_END_P = frozenset("div article section aside nav header footer main ul ol dl table form blockquote pre h1 h2 h3 h4 h5 h6".split())
 TAG_COST, CLEAR, LONGEST_WEIGHT = 0.05, 1.4, 4.0
+# Characters of a line that does no more than state a copyright.
+SHORT = 200
 # The least weight of a single feature, such as <article> or the class "post", that marks the main text's element.
 MAIN = 3.5
 
@@ -44,27 +49,31 @@ def _features(tag: str, rest: str) -> list[str]:
         for name, value in NAMED.findall(rest):
             if name.lower() in ("hidden", "data-main"):
                 out.append(name.lower())
+            elif name.lower() == "style":
+                out += ["hidden"] * bool(UNSEEN.search(value))
             else:
                 out += [x.lower() for x in PART.findall(value)]
     return out
 
 
-def blocks(page: str, weigh) -> list[tuple[str, object, int]]:
-    """``(text, state, tags before it)`` in page order. ``weigh(state, features)`` gives the state inside
-    an element from the one around it; the outermost is None."""
-    out, stack, state, text, tags = [], [], None, [], 0
+def blocks(page: str, weigh) -> list[tuple[str, object, int, list[str]]]:
+    """``(text, state, tags before it, signs in the text)`` in page order. ``weigh(state, features)`` gives
+    the state inside an element from the one around it; the outermost is None."""
+    out, stack, state, text, tags, in_link, linked = [], [], None, [], 0, False, 0
 
     def flush():
-        nonlocal text, tags
+        nonlocal text, tags, in_link, linked
         words = " ".join(html.unescape("".join(text)).split()) if text else ""
         if words:
-            out.append((words, state, tags))
+            signs = ["links"] * (2 * linked > len(words)) + ["copyright"] * bool(len(words) < SHORT and COPYRIGHT.search(words))
+            out.append((words, state, tags, [f"text: {sign}" for sign in signs]))
             tags = 0
-        text = []
+        text, in_link, linked = [], False, 0
 
     for m in TOKEN.finditer(page):
         if m[5] is not None:
             text.append(m[5])
+            linked += in_link * len(m[5])
             continue
         tag = (m[3] or "").lower()
         if not tag:
@@ -75,6 +84,7 @@ def blocks(page: str, weigh) -> list[tuple[str, object, int]]:
                 text.append(" ")
             continue
         if tag == "a":  # stays within its block, so the block keeps its own state
+            in_link = not m[2]
             continue
         flush()
         if m[2]:
@@ -97,8 +107,8 @@ def learned_weights() -> dict[str, float]:
     """Log odds of main text for every feature of the labelled pages, with 0.5 added to each count."""
     main, other = Counter(), Counter()
     for page in PAGES:
-        for words, seen, _ in blocks(page, lambda state, new: (state or frozenset()) | frozenset(new)):
-            seen = seen or frozenset()
+        for words, seen, _, signs in blocks(page, lambda state, new: (state or frozenset()) | frozenset(new)):
+            seen = (seen or frozenset()) | set(signs)
             (main if "data-main" in seen else other).update({f: len(words.split()) for f in seen - {"data-main"}})
             (main if "data-main" in seen else other)[""] += len(words.split())
     share = log((main[""] + 0.5) / (other[""] + 0.5))
@@ -107,8 +117,8 @@ def learned_weights() -> dict[str, float]:
 
 
 def _inside(state: tuple[float, bool] | None, features: list[str]) -> tuple[float, bool]:
-    """The weight of a word inside an element, and whether the main text's element is around it. What is clearly no main text is judged by itself, also
-    within an article, and nothing inside it counts as main text again but an article of its own."""
+    """The weight of a word inside an element, and whether the main text's element is around it.
+    What is clearly no main text is judged by itself, also within an article, and nothing inside it counts as main text again but an article of its own."""
     weights = learned_weights()
     own = sum(weights.get(f, 0.0) for f in set(features))
     around, within = (weights[""], False) if state is None else state
@@ -122,7 +132,10 @@ def _inside(state: tuple[float, bool] | None, features: list[str]) -> tuple[floa
 
 def main_text(page: str | None) -> str:
     """The main text of a page, one line per block; empty for null and for pages without content."""
-    found = [(t, *(s or (learned_weights()[""], False)), n) for t, s, n in blocks(page or "", _inside)]
+    weights, found = learned_weights(), []
+    for text, state, tags, signs in blocks(page or "", _inside):
+        weight, within = state or (weights[""], False)
+        found.append((text, weight if within else weight + sum(weights[sign] for sign in signs), within, tags))
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, (text, weight, within, tags) in enumerate(found):
         if total <= 0:
