@@ -8,11 +8,11 @@ positions, normalised over the languages. Words over ``UNIT_BYTES`` are read in
 
 from __future__ import annotations
 
-import re
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from touchline.llm.tokens import text_batches
 
 UNIT_BYTES = 32
 CACHED_WORDS = 250_000
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 NO_LANGUAGE = "und"
 
 

@@ -36,7 +36,8 @@ def shard_records(records: DataFrame, keys: Sequence[str], weights: Sequence[flo
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
-    """The whole ``documents`` table over equal shards by doc_id, each row with its place in its shard."""
+    """The whole ``documents`` table over equal shards by doc_id, each row with its place in its shard.
+    A null text has no bytes; rows without a doc_id share a shard."""
     text = F.col("text").cast("string").cast("binary")
     rows = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
         "doc_id",
@@ -45,4 +46,5 @@ def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) ->
         F.lit("key").alias("law"),
     )
     placed = stored(shard_records(rows, ["doc_id"], [1.0] * shards, [1.0] * (shards + 1)), "shards")
-    return numbered(placed, "shard", ["doc_id", "text_crc32", "size"], "slot")
+    rows = numbered(placed, "shard", ["doc_id", "text_crc32", "size"], "slot")
+    return rows.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
