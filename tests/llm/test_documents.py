@@ -135,6 +135,14 @@ def test_leaks_of_items_full_of_values(spark):
     assert [(r.doc_id, r.changed) for r in decontamination.leaks(docs, benchmark).collect()] == [(2, True)]
 
 
+def test_leaks_in_long_lists_of_values(spark):
+    # Made-up texts: one name or number after the other, too many for a pattern that takes stack for each.
+    item = "What is the name of the largest lake in the north of the country?"
+    rows = [(1, "Foo " * 50_000 + ". " + item), (2, "1," * 50_000 + "1. " + item), (3, "1" + " 000" * 50_000)]
+    docs, benchmark = (spark.createDataFrame(r, f"{i} long, text string") for r, i in ((rows, "doc_id"), ([(1, item)], "item_id")))
+    assert sorted((r.doc_id, r.changed) for r in decontamination.leaks(docs, benchmark).collect()) == [(1, False), (2, False)]
+
+
 def test_licences(docs, spark):
     text = "Apache\nLicense, see CC BY-SA 4.0. Licensed under the MIT License."
     r = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()

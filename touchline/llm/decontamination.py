@@ -53,9 +53,10 @@ def with_readings(df: DataFrame) -> DataFrame:
     text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), GLUE, " ")
     glued = F.regexp_replace(F.regexp_replace(text, IN_NUMBER, GLUE), IN_NAME, f"$1{GLUE}")
     plain = F.trim(F.regexp_replace(glued, rf"[^\p{{L}}\p{{N}}\p{{M}}{GLUE}]+", " "))
-    typed = F.regexp_replace("_plain", rf"\p{{N}}+(?:{GLUE}\p{{N}}+)*", NUMBER)
+    # The possessive "*+" repeats in a loop; a plain "*" takes stack for every word of a long list of values.
+    typed = F.regexp_replace("_plain", rf"\p{{N}}+(?:{GLUE}\p{{N}}+)*+", NUMBER)
     typed = F.regexp_replace(typed, rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", UNIT)
-    typed = F.regexp_replace(typed, rf"{CAPITAL}[\p{{L}}\p{{M}}]*(?:{GLUE}\p{{Lu}}[\p{{L}}\p{{M}}]*)*", NAME)
+    typed = F.regexp_replace(typed, rf"{CAPITAL}[\p{{L}}\p{{M}}]*(?:{GLUE}\p{{Lu}}[\p{{L}}\p{{M}}]*)*+", NAME)
     return df.withColumn("_plain", plain).withColumns(
         {
             "literal": F.split(F.translate(F.lower("_plain"), GLUE, " "), " "),
