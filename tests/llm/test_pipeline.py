@@ -31,3 +31,10 @@ def test_documents_without_or_with_repeated_ids(spark):
     rows = [(None, a), (1, a + " x"), (2, "y " + a), (None, b), (None, b + " x"), (None, b), (3, c), (3, c + " x"), (None, d)]
     kept = _kept(spark, corpus_pipeline.without_near_duplicates, [(*r, "en") for r in rows])
     assert [(i, t.strip("xy ")) for i, t in kept] == [(1, a), (3, c), (None, b), (None, d)]
+
+
+def test_junk_texts_pass_the_benchmark_stage(spark, tmp_path):
+    # Made-up junk: one capitalised word, repeated.
+    spark.createDataFrame([(1, "What is the name of the largest lake in the north?")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Foo " * 20_000), (2, "12,000," * 20_000)], "doc_id long, text string")
+    assert corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).count() == 2

@@ -96,7 +96,10 @@ def pack(cut: DataFrame, capacity: int) -> DataFrame:
         s, o = shared.get(c, (0, 0))
         table.append((c, whole[c], first, all_whole + s, o))
         first += whole[c]
-    plan = spark.createDataFrame(table, "per_sequence long, _whole long, _first long, _last long, _shift long")
+    # As an Arrow table: rows given as tuples would start Python workers on the executors.
+    names = ["per_sequence", "_whole", "_first", "_last", "_shift"]
+    columns = zip(*table) if table else [()] * 5
+    plan = spark.createDataFrame(pa.table({n: pa.array(c, pa.int64()) for n, c in zip(names, columns)}))
     own = F.floor(F.col("_number") / k)
     ahead = Window.partitionBy("per_sequence", "_own").orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
     filled = placed.withColumn("_own", own).withColumn("_ahead", F.coalesce(F.sum("length").over(ahead), F.lit(0)))
