@@ -15,13 +15,14 @@ from touchline.llm.tokens import tokenizer_text
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those whose text is null or has no letters. If no document
-    is labelled, nothing can be learned about languages, and every text with a letter stays."""
+    """Set ``lang`` to the language that the text is written in, which decides what it is packed with, and
+    drop documents without one: those whose text is null or has no letters. If no document is labelled,
+    nothing can be learned about languages, and every text with a letter stays, as ``und``."""
     model = language.train(docs.filter(F.col("lang").isNotNull()).select("text", "lang"))
     if model.network is None:
-        return docs.filter(F.col("text").cast("string").rlike(r"\p{L}"))
+        return docs.filter(F.col("text").cast("string").rlike(r"\p{L}")).withColumn("lang", F.lit(language.NO_LANGUAGE))
     # By score, as "und" may also be a label of the documents themselves.
-    return language.predict(docs, model).filter("score > 0").select(*docs.columns)
+    return language.predict(docs, model).filter("score > 0").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents' tokens in sequences of 2048."""
-    return packing.pack_documents(docs, tokenizer_text("byte_bpe_50k.json"))
+    """Places of all documents' tokens in sequences of 2048, each of one language."""
+    return packing.pack_documents(docs, tokenizer_text("byte_bpe_50k.json"), apart="lang")
 
 
 STAGES = [

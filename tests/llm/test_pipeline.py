@@ -38,3 +38,16 @@ def test_junk_texts_pass_the_benchmark_stage(spark, tmp_path):
     spark.createDataFrame([(1, "What is the name of the largest lake in the north?")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(1, "Foo " * 20_000), (2, "12,000," * 20_000)], "doc_id long, text string")
     assert corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).count() == 2
+
+
+def test_every_sequence_has_one_language(spark):
+    # Made-up texts; the third carries a wrong label, and its words decide.
+    en, de = "the house and the garden with water ", "das schöne Haus und der große Garten für über "
+    rows = [(1, en * 60, "en"), (2, de * 60, "de"), (3, de * 50, "en"), (4, en * 50, "en"), (5, de * 40, "de"), (6, en * 40, "en"), (7, de * 30, "de")]
+    docs = corpus_pipeline.with_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    placed = corpus_pipeline.packed(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in placed} == {(i, "en" if t.startswith("the") else "de") for i, t, _ in rows}
+    languages = {}
+    for r in placed:
+        assert languages.setdefault(r.sequence_id, r.lang) == r.lang
+    assert sorted(languages) == list(range(len(languages)))
