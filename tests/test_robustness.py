@@ -7,7 +7,7 @@ from touchline.operators.graph import connected_components, weighted_pagerank
 from touchline.operators.quality import Rule, with_fail_guard
 from touchline.plans import refresh
 from touchline.sources import tables
-from touchline.sources.bronze import parsed
+from touchline.sources.bronze import lines_to_records, parsed
 
 GOOD = '{"player": {"id": 1}, "statistics": []}'
 # Made-up lines: good ones with white space around them, then broken ones.
@@ -21,6 +21,16 @@ def test_a_line_is_one_json_object(spark):
     assert got == set(ACCEPTED)
 
 
+def test_records_are_read_once_and_nested_texts_rescued(spark):
+    # Made-up names: the first two are plain text that looks like JSON, the others have the wrong kind.
+    names = ['"{a}"', '"[a"', '{"a": 1}', '["a"]']
+    lines = ['{"player": {"id": 1, "name": %s}, "statistics": []}' % n for n in names]
+    records = lines_to_records(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert {r["_rescued_data"] for r in records.collect()} == {None, *lines[2:]}
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_every_landed_line_is_accounted_for(spark, tmp_path):
     landing, bronze = tmp_path / "landing", str(tmp_path / "bronze")
     landing.mkdir()
