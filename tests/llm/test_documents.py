@@ -135,6 +135,15 @@ def test_leaks_of_items_full_of_values(spark):
     assert [(r.doc_id, r.changed) for r in decontamination.leaks(docs, benchmark).collect()] == [(2, True)]
 
 
+def test_windows_are_hashed_in_compiled_code(spark):
+    # Made-up texts. A function over arrays would be interpreted for every window.
+    rows = [(1, "Tom has 12 apples and pears"), (2, "too short"), (3, None)]
+    texts = decontamination.with_readings(spark.createDataFrame(rows, "doc_id long, text string"))
+    windows = decontamination._windows(texts, ["doc_id"])
+    assert "lambda" not in windows._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id, r.reading, r["at"]) for r in windows.collect()) == [(1, 0, 0), (1, 0, 1), (1, 1, 0), (1, 1, 1)]
+
+
 def test_leaks_in_long_lists_of_values(spark):
     # Made-up texts: one name or number after the other, too many for a pattern that takes stack for each.
     item = "What is the name of the largest lake in the north of the country?"

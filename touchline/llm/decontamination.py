@@ -50,38 +50,35 @@ IN_NAME = rf"({CAPITALISED})(?:(?<=(?<![\p{{L}}\p{{N}}\p{{M}}])(?:\p{{Lu}}|Mr|Mr
 def with_readings(df: DataFrame) -> DataFrame:
     """Add ``literal`` and ``template``, the text's words in both readings, and ``values``: what stands
     at each position of the template, in lower case, with ``GLUE`` between the words of one value."""
-    text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), GLUE, " ")
+    text = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(GLUE), F.lit(" "))
     glued = F.regexp_replace(F.regexp_replace(text, IN_NUMBER, GLUE), IN_NAME, f"$1{GLUE}")
     plain = F.trim(F.regexp_replace(glued, rf"[^\p{{L}}\p{{N}}\p{{M}}{GLUE}]+", " "))
     # The possessive "*+" repeats in a loop; a plain "*" takes stack for every word of a long list of values.
     typed = F.regexp_replace("_plain", rf"\p{{N}}+(?:{GLUE}\p{{N}}+)*+", NUMBER)
     typed = F.regexp_replace(typed, rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", UNIT)
-    typed = F.regexp_replace(typed, rf"{CAPITAL}[\p{{L}}\p{{M}}]*(?:{GLUE}\p{{Lu}}[\p{{L}}\p{{M}}]*)*+", NAME)
+    typed = F.regexp_replace(typed, rf"(?=\p{{Lu}}){CAPITAL}[\p{{L}}\p{{M}}]*(?:{GLUE}\p{{Lu}}[\p{{L}}\p{{M}}]*)*+", NAME)
     return df.withColumn("_plain", plain).withColumns(
         {
-            "literal": F.split(F.translate(F.lower("_plain"), GLUE, " "), " "),
+            "literal": F.split(F.replace(F.lower("_plain"), F.lit(GLUE), F.lit(" ")), " "),
             "template": F.split(F.lower(typed), " "),
             "values": F.split(F.lower("_plain"), " "),
         }
     ).drop("_plain")
 
 
-def _hashes(words: str, reading: int) -> Column:
-    """A hash for the window at every position of an array of words; none if it is too short."""
-    w, n = F.col(words), F.size(words)
-    window = lambda i: F.xxhash64(F.lit(reading), *[F.get(w, i + k) for k in range(WINDOW)])
-    return F.when(n >= WINDOW, F.transform(F.sequence(F.lit(0), n - WINDOW), window)).otherwise(F.array().cast("array<long>"))
+def _readings(df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep, reading, words``: a row for the literal reading (0) and one for the template (1)."""
+    both = [F.struct(F.lit(i).alias("reading"), F.col(c).alias("words")) for i, c in enumerate(("literal", "template"))]
+    return df.select(*keep, F.explode(F.array(*both)).alias("one")).select(*keep, "one.*")
 
 
 def _windows(df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep, reading, at, key`` for every window of both readings."""
-    both = df.select(*keep, "literal", F.concat(_hashes("literal", 0), _hashes("template", 1)).alias("keys"))
-    # An outer explode: for the other kind Spark adds a filter on the array's size and pushes it to the
-    # scan, where it would build the readings again for every single window.
-    sized = both.withColumn("n", F.greatest(F.size("literal") - WINDOW + 1, F.lit(0)))
-    rows = sized.select(*keep, "n", F.posexplode_outer("keys").alias("at", "key")).filter("key is not null")
-    second = F.col("at") >= F.col("n")
-    return rows.select(*keep, second.cast("int").alias("reading"), (F.col("at") - F.when(second, F.col("n")).otherwise(0)).alias("at"), "key")
+    # A row for every window comes first, then its hash: Spark compiles that, but interprets functions over arrays.
+    last = F.size("words") - WINDOW
+    rows = _readings(df, keep).filter(last >= 0).select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    words = [F.get("words", F.col("at") + k) for k in range(WINDOW)]
+    return rows.select(*keep, "reading", "at", F.xxhash64("reading", *words).alias("key"))
 
 
 def _covered(places: str) -> Column:
@@ -93,8 +90,7 @@ def _whole_items(items: DataFrame, windows: DataFrame) -> DataFrame:
     """``item_id, item_text, reading, item_at, key, length``: one key for all words of every item that has
     no row in ``windows`` for that reading. A template needs a word of its own and ``OWN_WORDS`` words or numbers,
     or it would match any sentence with a name in it."""
-    readings = [F.struct(F.lit(i).alias("reading"), F.col(c).alias("words")) for i, c in enumerate(("literal", "template"))]
-    rows = items.select("item_id", "item_text", F.explode(F.array(*readings)).alias("one")).select("item_id", "item_text", "one.*")
+    rows = _readings(items, ["item_id", "item_text"])
     own = F.size(F.filter("words", lambda w: ~w.isin(NUMBER, UNIT, NAME)))
     telling = (own > 0) & (F.size(F.filter("words", lambda w: ~w.isin(UNIT, NAME))) >= OWN_WORDS)
     rows = rows.filter((F.get("words", F.lit(0)) != "") & ((F.col("reading") == 0) | telling))
