@@ -3,6 +3,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from touchline.operators.sequence import max_before
 from touchline.plans import gold, refresh, silver
 from touchline.sources.tables import read_table
 from touchline.streaming import jobs
@@ -33,6 +34,17 @@ def test_daily_landing_counts_match_brute_force(spark, sf01):
     assert got == _brute_daily_counts(sf01)
 
 
+def test_max_before_gathers_no_whole_slices(spark):
+    values = [None, 3, 1, None, 7, 2, 7, 9, 4, None, 12, 5] * 5
+    rows = spark.createDataFrame(list(enumerate(values)), "k int, v int")
+    found = max_before(rows, [F.col("k").asc()], "v", "before", num_slices=4)
+    want = [max((v for v in values[:k] if v is not None), default=None) for k in range(len(values))]
+    assert [r.before for r in found.orderBy("k").collect()] == want
+    # One window runs over the rows, one over the slices' maxima; none needs a slice as a whole.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 2 and "unboundedfollowing" not in plan
+
+
 def test_stream_upsert_equals_rebuild(spark, sf01, tmp_path):
     bronze = read_table(spark, sf01, "bronze_players")
     src = str(tmp_path / "src")

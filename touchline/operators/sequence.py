@@ -20,10 +20,9 @@ def max_before(df: DataFrame, order_by: Sequence[Column], value: str, out: str,
     n = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = _sliced(df, list(order_by), n)
     w = Window.partitionBy("_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns(
-        {"_local": F.max(value).over(w), "_slice_max": F.max(value).over(Window.partitionBy("_slice"))}
-    )
-    per_slice = local.groupBy("_slice").agg(F.first("_slice_max").alias("_m"))
+    local = sliced.withColumn("_local", F.max(value).over(w))
+    # An aggregate, not a window: a slice shrinks to one row before any shuffle, so no task gathers whole slices.
+    per_slice = sliced.groupBy("_slice").agg(F.max(value).alias("_m"))
     prev = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(F.col("_slice").alias("_o_slice"), F.max("_m").over(prev).alias("_before"))
     joined = local.join(offsets, local["_slice"] == offsets["_o_slice"])
